@@ -13,7 +13,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from buzzboard.plans import leaderboards
+from buzzboard.plans import counts, leaderboards
 
 JOBS = {
     "daily_top_mentions": leaderboards.daily_top_mentions,
@@ -29,6 +29,16 @@ JOBS = {
     "weekly_top_mentions": leaderboards.weekly_top_mentions,
     "range_top_mentions": leaderboards.range_top_mentions,
     "job_result_comparison": leaderboards.job_result_comparison,
+    "daily_mention_counts": counts.daily_mention_counts,
+    "daily_record_counts": counts.daily_record_counts,
+    "daily_topic_ranks": counts.daily_topic_ranks,
+    "daily_counts_sorted": counts.daily_counts_sorted,
+    "topic_mentions_exploded": counts.topic_mentions_exploded,
+    "record_topics_exploded": counts.record_topics_exploded,
+    "record_topic_sets": counts.record_topic_sets,
+    "daily_feed_volume": counts.daily_feed_volume,
+    "daily_topic_share": counts.daily_topic_share,
+    "topic_first_appearance": counts.topic_first_appearance,
 }
 
 
