@@ -13,7 +13,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from buzzboard.plans import counts, leaderboards
+from buzzboard.plans import counts, feed_checks, leaderboards
 
 JOBS = {
     "daily_top_mentions": leaderboards.daily_top_mentions,
@@ -39,6 +39,18 @@ JOBS = {
     "daily_feed_volume": counts.daily_feed_volume,
     "daily_topic_share": counts.daily_topic_share,
     "topic_first_appearance": counts.topic_first_appearance,
+    "scan_feed_fields": feed_checks.scan_feed_fields,
+    "scan_feed_typed": feed_checks.scan_feed_typed,
+    "scan_feed_typed_quoted": feed_checks.scan_feed_typed_quoted,
+    "segment_select": feed_checks.segment_select,
+    "feed_quality_report": feed_checks.feed_quality_report,
+    "quarantine_bad_lines": feed_checks.quarantine_bad_lines,
+    "dedupe_feed_lines": feed_checks.dedupe_feed_lines,
+    "repeated_record_report": feed_checks.repeated_record_report,
+    "segment_manifest": feed_checks.segment_manifest,
+    "late_record_report": feed_checks.late_record_report,
+    "record_day_parse": feed_checks.record_day_parse,
+    "feed_ingest_by_day": feed_checks.feed_ingest_by_day,
 }
 
 
