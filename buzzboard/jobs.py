@@ -13,7 +13,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from buzzboard.plans import counts, feed_checks, leaderboards
+from buzzboard.plans import boards, counts, feed_checks, leaderboards
 
 JOBS = {
     "daily_top_mentions": leaderboards.daily_top_mentions,
@@ -51,6 +51,19 @@ JOBS = {
     "late_record_report": feed_checks.late_record_report,
     "record_day_parse": feed_checks.record_day_parse,
     "feed_ingest_by_day": feed_checks.feed_ingest_by_day,
+    "load_saved_boards": boards.load_saved_boards,
+    "latest_board_per_day": boards.latest_board_per_day,
+    "board_date_extent": boards.board_date_extent,
+    "timeline_days": boards.timeline_days,
+    "timeline_lookup": boards.timeline_lookup,
+    "timeline_slots": boards.timeline_slots,
+    "topic_timeline": boards.topic_timeline,
+    "topic_timeline_from_feed": boards.topic_timeline_from_feed,
+    "timeline_feed_export": boards.timeline_feed_export,
+    "normalize_board_files": boards.normalize_board_files,
+    "board_file_census": boards.board_file_census,
+    "board_drift_check": boards.board_drift_check,
+    "board_upsert": boards.board_upsert,
 }
 
 
