@@ -13,7 +13,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from buzzboard.plans import boards, counts, feed_checks, leaderboards
+from buzzboard.plans import approximate, boards, counts, feed_checks, history, leaderboards
 
 JOBS = {
     "daily_top_mentions": leaderboards.daily_top_mentions,
@@ -64,6 +64,13 @@ JOBS = {
     "board_file_census": boards.board_file_census,
     "board_drift_check": boards.board_drift_check,
     "board_upsert": boards.board_upsert,
+    "topic_rank_history": history.topic_rank_history,
+    "topic_streaks": history.topic_streaks,
+    "topic_day_over_day": history.topic_day_over_day,
+    "approx_daily_topic_cardinality": approximate.approx_daily_topic_cardinality,
+    "approx_record_size_quantiles": approximate.approx_record_size_quantiles,
+    "approx_daily_heavy_hitters": approximate.approx_daily_heavy_hitters,
+    "approx_daily_top_mentions": approximate.approx_daily_top_mentions,
 }
 
 
