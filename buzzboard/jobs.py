@@ -13,7 +13,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from buzzboard.plans import approximate, boards, counts, feed_checks, history, leaderboards
+from buzzboard.plans import approximate, boards, counts, feed_checks, history, leaderboards, runs
 
 JOBS = {
     "daily_top_mentions": leaderboards.daily_top_mentions,
@@ -71,6 +71,8 @@ JOBS = {
     "approx_record_size_quantiles": approximate.approx_record_size_quantiles,
     "approx_daily_heavy_hitters": approximate.approx_daily_heavy_hitters,
     "approx_daily_top_mentions": approximate.approx_daily_top_mentions,
+    "restartable_daily_top_mentions": runs.restartable_daily_top_mentions,
+    "incremental_daily_refresh": runs.incremental_daily_refresh,
 }
 
 

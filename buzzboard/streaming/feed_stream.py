@@ -128,7 +128,9 @@ class ClosingBoards:
 
     A record is too late when its segment file's time is more than ``close_after_hours``
     after the midnight that ends its day; such records are counted per day in
-    ``<root>/dropped`` and otherwise ignored. The stream's progress is the greatest
+    ``<root>/dropped`` and otherwise ignored. Files are expected in delivery order; a
+    record that still reaches an already emitted day (a file delivered out of order)
+    is dropped and counted as ``closed``, so an emitted board never changes. The stream's progress is the greatest
     segment time seen (``<root>/progress``); a day's board is emitted once, when the
     progress passes the day's closing time. ``close_all`` closes the remaining days
     when the feed has ended.
@@ -162,27 +164,46 @@ class ClosingBoards:
             "all_names",
         ).where(F.col("day").isNotNull())
         too_late = F.coalesce(F.col("seg_time") > self.closes_at(F.col("day")), F.lit(False))
-        dropped = rows.where(too_late).groupBy("day").agg(F.count(F.lit(1)).alias("records"))
+        # A day already emitted stays as emitted: rows reaching it from a file delivered
+        # out of order are dropped too, and counted.
+        closed = self.emitted_days(spark)
+        if closed is not None:
+            rows = rows.join(
+                closed.withColumn("closed", F.lit(True)), "day", "left"
+            ).withColumn("closed", F.coalesce("closed", F.lit(False)))
+        else:
+            rows = rows.withColumn("closed", F.lit(False))
+        reason = F.when(too_late, "late").when(F.col("closed"), "closed")
+        rows = rows.withColumn("reason", reason)
+        dropped = (
+            rows.where(F.col("reason").isNotNull())
+            .groupBy("day", "reason")
+            .agg(F.count(F.lit(1)).alias("records"))
+        )
         overwrite_partitions(
             dropped.withColumn("batch", F.lit(batch_id).cast("bigint")), self.dropped_path, ["batch"]
         )
-        self.table.add_counts(daily_mentions(rows.where(~too_late)), batch_id)
+        self.table.add_counts(daily_mentions(rows.where(F.col("reason").isNull())), batch_id)
         progress = rows.agg(F.max("seg_time").alias("seg_time")).withColumn(
             "batch", F.lit(batch_id).cast("bigint")
         )
         overwrite_partitions(progress, self.progress_path, ["batch"])
         self.close_days(spark)
 
+    def emitted_days(self, spark: SparkSession) -> DataFrame | None:
+        emitted = read_if_exists(spark, self.table.boards_path)
+        if emitted is None:
+            return None
+        return emitted.select(F.col("date").cast("date").alias("day")).distinct()
+
     def open_days(self, spark: SparkSession) -> DataFrame | None:
         counts = self.table.counts(spark)
         if counts is None:
             return None
         days = counts.select("day").distinct()
-        emitted = read_if_exists(spark, self.table.boards_path)
+        emitted = self.emitted_days(spark)
         if emitted is not None:
-            days = days.join(
-                emitted.select(F.col("date").cast("date").alias("day")), "day", "left_anti"
-            )
+            days = days.join(emitted, "day", "left_anti")
         return days
 
     def close_days(self, spark: SparkSession) -> None:
@@ -203,7 +224,7 @@ class ClosingBoards:
             self.table.refresh(spark, days)
 
     def dropped(self, spark: SparkSession) -> DataFrame | None:
-        """Records dropped as too late, per day and batch."""
+        """Records dropped per day, reason (``late`` or ``closed``) and batch."""
         return read_if_exists(spark, self.dropped_path)
 
     def boards(self, spark: SparkSession) -> DataFrame:
