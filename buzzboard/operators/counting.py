@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from buzzboard.functions.dates import sliced_day, strict_day
-from buzzboard.functions.names import piece_topics, record_topic_set
+from buzzboard.functions.names import name_pieces, record_topic_set, topic_of
 from buzzboard.sources.feed import DATE_FIELD, NAMES_FIELD, line_fields
 
 
@@ -29,9 +29,15 @@ def with_strict_day(records: DataFrame, date_col: str = "date", out: str = "day"
 def explode_mentions(
     records: DataFrame, keys: list[str] | None = None, names_col: str = "all_names"
 ) -> DataFrame:
-    """One row per piece with its topic; NULL or empty ``all_names`` gives no row."""
+    """One row per piece with its topic; NULL or empty ``all_names`` gives no row.
+
+    Pieces are exploded first and the topic is cut from each exploded row, so the
+    extraction runs inside whole-stage code generation instead of an interpreted
+    lambda over the array.
+    """
     keys = keys if keys is not None else ["day"]
-    return records.select(*keys, F.explode(piece_topics(names_col)).alias("topic"))
+    pieces = records.select(*keys, F.explode(name_pieces(names_col)).alias("_piece"))
+    return pieces.select(*keys, topic_of("_piece").alias("topic"))
 
 
 def explode_record_topics(
