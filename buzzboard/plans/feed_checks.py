@@ -135,19 +135,27 @@ def dedupe_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def row_fingerprint(columns: list[str]) -> F.Column:
+    """A 96-bit fingerprint of a row's content, NULL distinct from every value.
+
+    Two built-in hashes (xxHash64 and Murmur3) over the columns and the positions of
+    their NULLs. Fingerprints are only compared between rows sharing a record id, a
+    handful at a time, so a collision (odds about 2^-96 per pair) is negligible.
+    """
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    cols = [F.col(c) for c in columns]
+    return F.struct(F.xxhash64(*cols, nulls).alias("h64"), F.hash(*cols, nulls).alias("h32"))
+
+
 def repeated_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record ids held by two or more rows: how many rows, how many distinct versions.
 
-    Versions compare all 28 columns with NULL equal to NULL. Rows are reduced to a
-    SHA-256 digest of their full content before the shuffle, so wide rows never move.
+    Versions compare all 28 columns with NULL equal to NULL. Each row is reduced to a
+    fixed-size fingerprint where it is read, so wide rows never cross the shuffle.
     """
     records = tables.feed_records(spark, data_dir)
-    cols = [c for c in records.columns]
-    digest = F.sha2(
-        F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256
-    )
     return (
-        records.select("gkg_record_id", digest.alias("version"))
+        records.select("gkg_record_id", row_fingerprint(records.columns).alias("version"))
         .groupBy("gkg_record_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -211,16 +219,14 @@ def record_day_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def feed_ingest_by_day(
-    spark: SparkSession, data_dir: str, output: str | None = None, files_per_day: int = 0
-) -> DataFrame:
+def feed_ingest_by_day(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write record topics as a table partitioned by day; quarantine undated records.
 
     Writes ``<output>/topics`` (``gkg_record_id, segment, day, topics``, partitioned by
     ``day``) and ``<output>/quarantine`` (the full rows whose date does not parse).
-    Rows are range-partitioned on ``(day, gkg_record_id)`` before writing so a hot day
-    is spread over several writers and each writer touches few days. Returns the
-    topics table.
+    Rows are written from the input splits without a shuffle: segment files hold
+    records of one or two days, so each writer touches few day partitions, and a hot
+    day is written by as many tasks as it has input splits. Returns the topics table.
     """
     records = tables.feed_records(spark, data_dir)
     output = output or fresh_dir(spark, "feed_ingest_by_day")
@@ -230,12 +236,8 @@ def feed_ingest_by_day(
         strict_day("date").alias("day"),
         F.coalesce(piece_topics("all_names"), F.array().cast("array<string>")).alias("topics"),
     )
-    valid = dated.where(F.col("day").isNotNull())
-    parts = files_per_day or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = valid.repartitionByRange(parts, "day", "gkg_record_id")
-    write_table(laid_out, f"{output}/topics", partition_by=["day"])
-    bad = records.where(strict_day("date").isNull())
-    write_table(bad, f"{output}/quarantine")
+    write_table(dated.where(F.col("day").isNotNull()), f"{output}/topics", partition_by=["day"])
+    write_table(records.where(strict_day("date").isNull()), f"{output}/quarantine")
     return spark.read.parquet(f"{output}/topics").select(
         "gkg_record_id", "segment", F.col("day").cast("date").alias("day"), "topics"
     )

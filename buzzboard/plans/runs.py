@@ -28,7 +28,7 @@ def restartable_daily_top_mentions(
     if stop_after_units is not None:
         job.run(records, max_units=stop_after_units)
     job.run(records)
-    return job.result(spark)
+    return job.published(spark)
 
 
 def incremental_daily_refresh(

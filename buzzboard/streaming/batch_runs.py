@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from buzzboard.functions.dates import segment_time, strict_day
-from buzzboard.operators.counting import daily_mentions
+from buzzboard.operators.counting import count_topics, daily_mentions, explode_mentions, with_strict_day
 from buzzboard.operators.ranking import leaderboards
 from buzzboard.sources.boards import BOARD_SCHEMA
 from buzzboard.sources.sinks import read_if_exists
@@ -48,11 +48,14 @@ class CommitLog:
         rows = self.entries(spark).orderBy(F.col("unit").desc()).limit(1).collect()
         return rows[0] if rows else None
 
-    def commit(
-        self, spark: SparkSession, unit: int, attempt: str, first: str, last: str, files: int
-    ) -> None:
-        row = spark.createDataFrame([(unit, attempt, first, last, files)], _COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("errorifexists").json(f"{self.path}/unit-{unit:08d}")
+    def commit(self, spark: SparkSession, units: list[tuple[int, str, str, str, int]]) -> None:
+        """Commit units ``(unit, attempt, first_segment, last_segment, files)`` at once.
+
+        The rows land in a folder named after the first unit; a folder either holds
+        its complete part file or is absent from the listing readers see.
+        """
+        rows = spark.createDataFrame(units, _COMMIT_SCHEMA)
+        rows.coalesce(1).write.mode("errorifexists").json(f"{self.path}/unit-{units[0][0]:08d}")
 
 
 def segment_units(records: DataFrame, after: str | None, files_per_unit: int) -> list[list[str]]:
@@ -64,53 +67,74 @@ def segment_units(records: DataFrame, after: str | None, files_per_unit: int) ->
     names = records.select("segment").distinct()
     if after is not None:
         names = names.where(F.col("segment") > after)
-    ordered = [r.segment for r in names.orderBy("segment").collect()]
+    ordered = sorted(r.segment for r in names.collect())
     return [ordered[i : i + files_per_unit] for i in range(0, len(ordered), files_per_unit)]
 
 
 class RestartableDailyBoards:
     """The daily mention leaderboard job, resumable after a stop at any point.
 
-    Layout under ``root``: ``counts/attempt=<id>`` (partial counts of one attempt at
-    one unit), ``commits`` (the log, naming the attempt that committed each unit) and
-    ``output/unit-<n>`` (leaderboards published at the end of a run). Every attempt
-    writes to a folder of its own; only attempts named in the log are ever read, so an
-    attempt cut short by a stop is simply never seen, whatever it had written.
+    Segment files are taken in name order and cut into units of ``files_per_unit``.
+    Layout under ``root``: ``counts/attempt=<id>`` (partial counts of one attempt at one
+    unit), ``commits`` (the log, naming the attempt that committed each unit) and
+    ``output/unit-<n>`` (leaderboards published at the end of a run).
+
+    One scan computes the partial counts of up to ``units_per_pass`` units, each under
+    a fresh attempt id, and one log file then commits those units together. Only
+    attempts named in the log are ever read, so whatever a stop interrupts - a scan, a
+    write, a commit - the next run resumes after the last committed unit and nothing
+    is counted twice or skipped.
     """
 
-    def __init__(self, root: str, k: int = 10, files_per_unit: int = 500):
+    def __init__(
+        self, root: str, k: int = 10, files_per_unit: int = 500, units_per_pass: int = 8
+    ):
         self.root = root.rstrip("/")
         self.counts_path = f"{self.root}/counts"
         self.log = CommitLog(f"{self.root}/commits")
         self.k = k
         self.files_per_unit = files_per_unit
+        self.units_per_pass = units_per_pass
 
     def run(self, records: DataFrame, max_units: int | None = None) -> int:
         """Process pending units in order; stop after ``max_units``. Returns units done."""
         spark = records.sparkSession
         last = self.log.last(spark)
         unit = (last.unit + 1) if last else 0
-        after = last.last_segment if last else None
+        pending = segment_units(records, last.last_segment if last else None, self.files_per_unit)
+        if max_units is not None:
+            pending = pending[:max_units]
         done = 0
-        for names in segment_units(records, after, self.files_per_unit):
-            if max_units is not None and done >= max_units:
-                break
-            attempt = self.write_unit(records, names)
-            self.log.commit(spark, unit, attempt, names[0], names[-1], len(names))
-            unit += 1
-            done += 1
+        for start in range(0, len(pending), self.units_per_pass):
+            group = pending[start : start + self.units_per_pass]
+            attempts = self.write_units(records, group)
+            entries = [
+                (unit + i, attempt, names[0], names[-1], len(names))
+                for i, (names, attempt) in enumerate(zip(group, attempts))
+            ]
+            self.log.commit(spark, entries)
+            unit += len(group)
+            done += len(group)
         if done:
             self.publish(spark)
         return done
 
+    def write_units(self, records: DataFrame, units: list[list[str]]) -> list[str]:
+        """One scan writing each unit's partial counts under a new attempt id."""
+        attempts = [uuid.uuid4().hex for _ in units]
+        tag = F.lit(None).cast("string")
+        for names, attempt in reversed(list(zip(units, attempts))):
+            tag = F.when(F.col("segment").between(names[0], names[-1]), F.lit(attempt)).otherwise(tag)
+        chosen = records.select("date", "all_names", tag.alias("attempt")).where(
+            F.col("attempt").isNotNull()
+        )
+        counts = count_topics(explode_mentions(with_strict_day(chosen), ["attempt", "day"]), ["attempt", "day"])
+        counts.write.mode("append").partitionBy("attempt").parquet(self.counts_path)
+        return attempts
+
     def write_unit(self, records: DataFrame, names: list[str]) -> str:
         """Write the partial counts of the files ``names`` under a new attempt id."""
-        attempt = uuid.uuid4().hex
-        chosen = records.where(F.col("segment").between(names[0], names[-1]))
-        daily_mentions(chosen).write.mode("errorifexists").parquet(
-            f"{self.counts_path}/attempt={attempt}"
-        )
-        return attempt
+        return self.write_units(records, [names])[0]
 
     def committed_counts(self, spark: SparkSession) -> DataFrame | None:
         """Partial counts of committed attempts only."""
@@ -126,7 +150,9 @@ class RestartableDailyBoards:
         if counts is None:
             return spark.createDataFrame([], f"date DATE, result {BOARD_SCHEMA.simpleString()}")
         totals = counts.groupBy("day", "topic").agg(F.sum("count").cast("bigint").alias("count"))
-        return leaderboards(totals, self.k, "keep").select(F.col("day").alias("date"), "result")
+        return leaderboards(totals, self.k, "keep").select(
+            F.col("day").cast("date").alias("date"), "result"
+        )
 
     def publish(self, spark: SparkSession) -> str:
         """Write the current leaderboards as the output version of the last unit."""
@@ -135,6 +161,15 @@ class RestartableDailyBoards:
         self.result(spark).write.mode("overwrite").parquet(path)
         return path
 
+    def published(self, spark: SparkSession) -> DataFrame:
+        """The output version of the last committed unit, computed if not yet written."""
+        last = self.log.last(spark)
+        if last is not None:
+            version = read_if_exists(spark, f"{self.root}/output/unit-{last.unit:08d}")
+            if version is not None:
+                return version.select("date", "result")
+        return self.result(spark)
+
 
 class IncrementalDailyBoards:
     """Keep a day-partitioned leaderboard table current as new segment files arrive.

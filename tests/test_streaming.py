@@ -104,13 +104,20 @@ def test_segment_ingest_skips_redelivered_files(spark, scratch):
 
 def test_restartable_run_resumes_without_double_counting(spark, scratch):
     records = records_frame(spark)
-    job = RestartableDailyBoards(f"{scratch}/run", files_per_unit=2)
+    job = RestartableDailyBoards(f"{scratch}/run", files_per_unit=2, units_per_pass=1)
     assert job.run(records, max_units=1) == 1
+    partial = records.where("segment <= '20150218120000.translation.gkg.csv'")
+    assert spark_rows(job.published(spark)) == spark_rows(mention_boards(partial))
     # An attempt cut short before its commit leaves files that are never read.
     job.write_unit(records, ["20150219000000.gkg.csv", "20150223120000.gkg.csv"])
     assert job.run(records) == 2
     assert spark_rows(job.result(spark)) == spark_rows(mention_boards(records))
+    assert spark_rows(job.published(spark)) == spark_rows(mention_boards(records))
     assert job.run(records) == 0
+    # A fresh run with several units per pass gives the same result.
+    other = RestartableDailyBoards(f"{scratch}/run2", files_per_unit=1, units_per_pass=4)
+    assert other.run(records) == 6
+    assert spark_rows(other.published(spark)) == spark_rows(mention_boards(records))
 
 
 def test_incremental_refresh_equals_full_run(spark, scratch):
