@@ -1,9 +1,11 @@
 """The catalogue of jobs, and a command line to run one.
 
     python -m buzzboard.jobs daily_top_mentions --data /path/to/tables --output /path/out
+    python -m buzzboard.jobs daily_top_mentions_from_files --data s3a://feed/gkg --pattern '201503*'
 
-Each job reads the Parquet tables in ``--data`` and either writes to ``--output``
-(jobs that produce files) or, with ``--output``, saves its result there as Parquet.
+Table jobs read the Parquet tables in ``--data``; file jobs read the segment files
+under ``--data`` matching ``--pattern``. Jobs that produce files write them to
+``--output``; for the others ``--output`` saves the result there as Parquet.
 """
 
 from __future__ import annotations
@@ -15,6 +17,11 @@ from pyspark.sql import SparkSession
 
 from buzzboard.plans import approximate, boards, counts, feed_checks, history, leaderboards, runs
 
+FILE_JOBS = {
+    "daily_top_mentions_from_files": leaderboards.daily_top_mentions_from_files,
+    "daily_top_records_from_files": leaderboards.daily_top_records_from_files,
+}
+
 JOBS = {
     "daily_top_mentions": leaderboards.daily_top_mentions,
     "daily_top_records": leaderboards.daily_top_records,
@@ -78,12 +85,17 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS) + sorted(FILE_JOBS))
     parser.add_argument("--data", required=True, help="folder with the input Parquet tables")
     parser.add_argument("--output", help="folder for the job's files or its saved result")
+    parser.add_argument("--pattern", default="*", help="segment file name pattern (file jobs)")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"buzzboard-{args.job}").getOrCreate()
+    if args.job in FILE_JOBS:
+        result = FILE_JOBS[args.job](spark, args.data, pattern=args.pattern, output=args.output)
+        result.show(args.show, truncate=False)
+        return
     job = JOBS[args.job]
     if args.output and "output" in inspect.signature(job).parameters:
         result = job(spark, args.data, output=args.output)

@@ -74,15 +74,16 @@ def daily_records(records: DataFrame, day: str = "strict") -> DataFrame:
 
 
 def line_records(lines: DataFrame, min_fields: int = 24) -> DataFrame:
-    """Raw lines as record-job rows: ``segment, line_no, date, all_names``.
+    """Raw lines as record-job rows: ``segment, [line_no,] date, all_names``.
 
     Lines are split on every tab, empty fields kept, and lines with fewer than
-    ``min_fields`` fields are dropped. No other cleaning is applied.
+    ``min_fields`` fields are dropped. No other cleaning is applied. ``line_no`` comes
+    along when the input has it (raw files read as text do not).
     """
-    split = lines.select("segment", "line_no", line_fields("line").alias("f"))
+    keys = [c for c in ("segment", "line_no") if c in lines.columns]
+    split = lines.select(*keys, line_fields("line").alias("f"))
     return split.where(F.size("f") >= min_fields).select(
-        "segment",
-        "line_no",
+        *keys,
         F.get(F.col("f"), DATE_FIELD).alias("date"),
         F.get(F.col("f"), NAMES_FIELD).alias("all_names"),
     )

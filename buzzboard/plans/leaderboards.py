@@ -27,7 +27,13 @@ from buzzboard.operators.counting import (
 )
 from buzzboard.operators.ranking import leaderboards, top_k
 from buzzboard.plans import tables
-from buzzboard.sources.feed import scan_typed, select_segments, typed_records
+from buzzboard.sources.feed import (
+    read_segment_files,
+    read_segment_lines,
+    scan_typed,
+    select_segments,
+    typed_records,
+)
 from buzzboard.sources.sinks import fresh_dir, read_leaderboards, write_json_lines
 
 
@@ -102,6 +108,42 @@ def daily_top_records(
     return read_leaderboards(spark, output, "results")
 
 
+def daily_top_mentions_from_files(
+    spark: SparkSession,
+    root: str,
+    pattern: str = "*",
+    output: str | None = None,
+    k: int = 10,
+    quote: bool = False,
+) -> DataFrame:
+    """The DataFrame job over segment files on a file system.
+
+    Reads ``<root>/<pattern>.gkg.csv`` as headerless TSV by the fixed schema (quoting
+    off unless ``quote``), ranks mentions per strict day with ties kept, and writes
+    JSON Lines with list key ``result``, failing if ``output`` exists.
+    """
+    records = read_segment_files(spark, root, pattern, quote=quote)
+    typed = typed_records(records).select(F.col("date").alias("day"), "all_names")
+    boards = dated_mention_boards(typed, k)
+    output = output or fresh_dir(spark, "daily_top_mentions")
+    write_json_lines(boards, output, mode="errorifexists")
+    return read_leaderboards(spark, output, "result")
+
+
+def daily_top_records_from_files(
+    spark: SparkSession, root: str, pattern: str = "*", output: str | None = None, k: int = 10
+) -> DataFrame:
+    """The record job over segment files on a file system, read as raw lines.
+
+    Writes JSON Lines with list key ``results`` over any earlier output.
+    """
+    lines = read_segment_lines(spark, root, pattern)
+    boards = record_boards(line_records(lines), k, ties="distinct")
+    output = output or fresh_dir(spark, "daily_top_records")
+    write_json_lines(boards, output, mode="overwrite")
+    return read_leaderboards(spark, output, "results")
+
+
 def daily_top_records_exact(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10
 ) -> DataFrame:

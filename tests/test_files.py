@@ -213,3 +213,30 @@ def test_viewer_export_and_normalized_files(spark, sf001, scratch):
     loaded = boards.load_saved_boards(spark, sf001)
     assert normalized.count() == loaded.where("date IS NOT NULL").count()
     assert report.dropped_boards == loaded.where("date IS NULL").count()
+
+
+def test_jobs_over_segment_files_match_the_table_jobs(spark, scratch):
+    from buzzboard.plans.leaderboards import (
+        daily_top_mentions_from_files,
+        daily_top_records_from_files,
+        mention_boards,
+        record_boards,
+    )
+    from tests.feed_rows import SEGMENTS, records_frame
+
+    feed = f"{scratch}/feed"
+    os.makedirs(feed)
+    lines = []
+    for seg, rows in SEGMENTS:
+        with open(f"{feed}/{seg}", "w") as f:
+            for rid, date, names in rows:
+                text = line(date=date or "", names=names or "")
+                f.write(text + "\n")
+                lines.append((seg, text))
+    got = daily_top_mentions_from_files(spark, feed, "*", output=f"{scratch}/m")
+    want = mention_boards(records_frame(spark))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    raw = spark.createDataFrame(lines, "segment STRING, line STRING")
+    got = daily_top_records_from_files(spark, feed, "2015021*", output=f"{scratch}/r")
+    want = record_boards(line_records(raw.where("segment LIKE '2015021%'")))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
