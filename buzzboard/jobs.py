@@ -15,7 +15,16 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from buzzboard.plans import approximate, boards, counts, feed_checks, history, leaderboards, runs
+from buzzboard.plans import (
+    approximate,
+    boards,
+    counts,
+    feed_checks,
+    history,
+    leaderboards,
+    runs,
+    sources_view,
+)
 
 FILE_JOBS = {
     "daily_top_mentions_from_files": leaderboards.daily_top_mentions_from_files,
@@ -80,6 +89,8 @@ JOBS = {
     "approx_daily_top_mentions": approximate.approx_daily_top_mentions,
     "restartable_daily_top_mentions": runs.restartable_daily_top_mentions,
     "incremental_daily_refresh": runs.incremental_daily_refresh,
+    "daily_top_sources": sources_view.daily_top_sources,
+    "topic_source_spread": sources_view.topic_source_spread,
 }
 
 
