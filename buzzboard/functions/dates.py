@@ -3,7 +3,7 @@
 The feed writes publication times as ``yyyyMMddHHmmss``. Two readings exist:
 
 * the *strict* reading accepts exactly fourteen ASCII digits that form a real date and
-  time and gives its calendar date (the DataFrame job's typed read);
+  time and gives its calendar date (the mention job's typed read);
 * the *sliced* reading takes the first eight characters as ``yyyyMMdd`` and accepts
   them when they form a real date (the record job's substring).
 

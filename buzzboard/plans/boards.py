@@ -18,7 +18,6 @@ from buzzboard.plans.leaderboards import mention_boards
 from buzzboard.sources.boards import BOARD_SCHEMA, parse_board_lines, saved_boards
 from buzzboard.sources.sinks import (
     fresh_dir,
-    read_leaderboards,
     write_json_lines,
     write_single_text,
     write_table,

@@ -168,6 +168,4 @@ __all__ = [
     "daily_feed_volume",
     "daily_topic_share",
     "topic_first_appearance",
-    "explode_mentions",
-    "daily_records",
 ]

@@ -1,10 +1,10 @@
 """Daily leaderboard jobs.
 
-The two historical jobs are presets of one pipeline::
+The two standard jobs are presets of one pipeline::
 
     records -> day -> pieces/topics -> count per (day, topic) -> top k -> nest -> JSON
 
-* ``daily_top_mentions`` (the DataFrame job): counts every mention, keeps ties.
+* ``daily_top_mentions`` (the mention job): counts every mention, keeps ties.
 * ``daily_top_records`` (the record job): counts records per topic from raw lines and
   keeps one topic per distinct count.
 
@@ -72,7 +72,7 @@ def daily_top_mentions(
     pattern: str = "*",
     k: int = 10,
 ) -> DataFrame:
-    """The DataFrame job: each day's ``k`` most-mentioned topics, ties kept.
+    """The mention job: each day's ``k`` most-mentioned topics, ties kept.
 
     Selects segment files by name pattern, types the 27 fields by the fixed schema
     (records whose date does not parse are dropped), ranks, and writes JSON Lines with
@@ -116,7 +116,7 @@ def daily_top_mentions_from_files(
     k: int = 10,
     quote: bool = False,
 ) -> DataFrame:
-    """The DataFrame job over segment files on a file system.
+    """The mention job over segment files on a file system.
 
     Reads ``<root>/<pattern>.gkg.csv`` as headerless TSV by the fixed schema (quoting
     off unless ``quote``), ranks mentions per strict day with ties kept, and writes
@@ -186,7 +186,7 @@ def daily_top_mentions_from_lines(
     pattern: str = "*",
     k: int = 10,
 ) -> DataFrame:
-    """The DataFrame job run on raw segment lines: typed read (quoting off), then rank."""
+    """The mention job run on raw segment lines: typed read (quoting off), then rank."""
     lines = select_segments(tables.feed_lines(spark, data_dir), pattern)
     typed = scan_typed(lines).select(F.col("date").alias("day"), "all_names")
     boards = dated_mention_boards(typed, k)

@@ -226,7 +226,7 @@ def read_segment_lines(spark: SparkSession, root: str, pattern: str = "*") -> Da
 def lines_as_quoted_csv(lines: DataFrame) -> DataFrame:
     """Parse raw lines as CSV with quoting on, by the fixed 27-field schema.
 
-    This is how the DataFrame job's default reader saw the files: a field that starts
+    This is how a CSV reader with default options sees the files: a field that starts
     with ``"`` is quoted text, and an unclosed quote runs on to the end of the line,
     swallowing the fields after it. ``from_csv`` parses in the JVM, line by line, so
     ``segment`` and ``line_no`` stay attached. Blank lines give no row.
