@@ -51,3 +51,16 @@ def test_record_job_plan(spark, sf001):
 def test_no_python_on_the_data_path(spark, sf001, name):
     text = plan(JOBS[name](spark, sf001))
     assert not any(node in text for node in PYTHON_NODES), name
+
+
+def test_board_refresh_reads_only_touched_days(spark, sf001, scratch):
+    from buzzboard.operators.counting import daily_mentions
+    from buzzboard.streaming.boards import DailyBoardTable
+
+    records = tables.feed_records(spark, sf001)
+    table = DailyBoardTable(f"{scratch}/boards")
+    table.add_counts(daily_mentions(records), 0)
+    table.add_counts(daily_mentions(records.where("segment > '20150501'")), 1)
+    text = plan(table.totals(spark, table.batch_days(spark, 1)))
+    assert "dynamicpruningexpression(day" in text
+    assert re.search(r"PartitionFilters: \[.*\(batch#\d+ = 1\)", text)
