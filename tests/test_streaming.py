@@ -130,3 +130,15 @@ def test_incremental_refresh_equals_full_run(spark, scratch):
     assert spark_rows(job.boards(spark)) == spark_rows(mention_boards(records))
     job.run(records)
     assert spark_rows(job.boards(spark)) == spark_rows(mention_boards(records))
+
+
+def test_streaming_command_line(spark, scratch):
+    from buzzboard.streaming.run import main
+
+    landing = f"{scratch}/landing"
+    write_record_files(landing)
+    args = ["late-aware-boards", "--landing", landing, "--root", f"{scratch}/out", "--checkpoint", f"{scratch}/ckpt"]
+    main(args + ["--max-files", "2", "--close-all"])
+    boards = feed_stream.ClosingBoards(f"{scratch}/out").boards(spark)
+    on_time = records_frame(spark).where("gkg_record_id != 'f1'")
+    assert spark_rows(boards) == spark_rows(mention_boards(on_time))
