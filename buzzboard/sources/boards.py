@@ -89,9 +89,12 @@ def saved_boards(board_lines: DataFrame) -> DataFrame:
     board has no valid day; entries keep their written order; repeated days all stay.
     """
     parsed = parse_board_lines(board_lines).where("valid")
-    return parsed.select(
-        "file", "line_no", "written_at", F.explode("boards").alias("b")
-    ).select(
+    # explode_outer + a null filter: a plain explode of the parsed column would make the
+    # optimizer add a size > 0 filter that evaluates the whole JSON parse a second time.
+    exploded = parsed.select(
+        "file", "line_no", "written_at", F.explode_outer("boards").alias("b")
+    ).where(F.col("b").isNotNull())
+    return exploded.select(
         "file",
         "line_no",
         F.col("b.item").cast("int").alias("item"),
