@@ -65,8 +65,10 @@ class DailyBoardTable:
         return table.groupBy("day", "topic").agg(F.sum("count").cast("bigint").alias("count"))
 
     def batch_days(self, spark: SparkSession, batch: int) -> DataFrame:
-        """Days that unit ``batch`` added counts for."""
+        """Days that unit ``batch`` added counts for (none if nothing was stored yet)."""
         table = self.counts(spark)
+        if table is None:
+            return spark.createDataFrame([], "day DATE")
         return table.where(F.col("batch") == batch).select("day").distinct()
 
     def refresh(self, spark: SparkSession, days: DataFrame) -> None:

@@ -274,8 +274,11 @@ class SegmentIngest:
             "batch", F.lit(batch_id).cast("bigint")
         )
         overwrite_partitions(fresh, self.feed_path, ["batch"])
-        ingested = spark.read.parquet(self.feed_path).where(F.col("batch") == batch_id)
-        overwrite_partitions(ingested.select("segment", "batch").distinct(), self.segments_path, ["batch"])
+        feed = read_if_exists(spark, self.feed_path)
+        if feed is None:
+            return
+        ingested = feed.where(F.col("batch") == batch_id).select("segment", "batch").distinct()
+        overwrite_partitions(ingested, self.segments_path, ["batch"])
 
     def table(self, spark: SparkSession) -> DataFrame:
         feed = read_if_exists(spark, self.feed_path)

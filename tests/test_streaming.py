@@ -142,3 +142,22 @@ def test_streaming_command_line(spark, scratch):
     boards = feed_stream.ClosingBoards(f"{scratch}/out").boards(spark)
     on_time = records_frame(spark).where("gkg_record_id != 'f1'")
     assert spark_rows(boards) == spark_rows(mention_boards(on_time))
+
+
+def test_streams_survive_batches_without_valid_rows(spark, scratch):
+    # Made-up segment whose records all have unreadable dates or no names.
+    empty = [("20150218001500.gkg.csv", [("z1", "notadate", "Alpha,1"), ("z2", None, None)])]
+    landing = f"{scratch}/landing"
+    write_record_files(landing, empty + SEGMENTS[:2], start=1_000_000)
+    query, table = feed_stream.mention_boards_stream(
+        spark, landing, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1
+    )
+    query.awaitTermination()
+    first = records_frame(spark).where("segment <= '20150218120000.translation.gkg.csv'")
+    assert spark_rows(table.boards(spark)) == spark_rows(mention_boards(first))
+    lines = f"{scratch}/lines"
+    os.makedirs(lines)
+    pq.write_table(pa.Table.from_pylist([{"segment": "A.gkg.csv", "line_no": 1, "line": ""}]), f"{lines}/a.parquet")
+    query, ingest = feed_stream.segment_ingest_stream(spark, lines, f"{scratch}/ing", f"{scratch}/ck2")
+    query.awaitTermination()
+    assert ingest.table(spark).count() == 0
