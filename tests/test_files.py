@@ -240,3 +240,25 @@ def test_jobs_over_segment_files_match_the_table_jobs(spark, scratch):
     got = daily_top_records_from_files(spark, feed, "2015021*", output=f"{scratch}/r")
     want = record_boards(line_records(raw.where("segment LIKE '2015021%'")))
     assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_quoted_scan_matches_python_csv(spark, request, folder):
+    import csv
+
+    from buzzboard.plans import tables
+
+    lines = tables.feed_lines(spark, request.getfixturevalue(folder))
+    got = {
+        (r.segment, r.line_no): (r.gkg_record_id, r.all_names, r.extras)
+        for r in lines_as_quoted_csv(lines).collect()
+    }
+    want = {}
+    for r in lines.collect():
+        text = r.line.removesuffix("\r")
+        if text == "":
+            continue
+        fields = next(csv.reader([text], delimiter="\t", quotechar='"', strict=False))
+        fields = [f if f != "" else None for f in fields] + [None] * 27
+        want[(r.segment, r.line_no)] = (fields[0], fields[23], fields[26])
+    assert got == want
