@@ -30,11 +30,14 @@ def top_k(
     ties: str = "keep",
     group: list[str] | None = None,
     with_rank: bool = False,
+    extra: list[str] | None = None,
 ) -> DataFrame:
     """Keep each group's top ``k`` rows of ``(group..., topic, count)``.
 
     With ``with_rank`` the competition rank (``keep``), dense rank of the count
     (``distinct``) or row number (``exact``) is returned as ``rank`` (bigint).
+    ``extra`` columns ride along with each kept row (not with ``distinct``, which
+    merges rows).
     """
     if ties not in TIES:
         raise ValueError(f"ties must be one of {TIES}, not {ties!r}")
@@ -56,11 +59,14 @@ def top_k(
             .groupBy(*group, "count", "rank")
             .agg(F.min("topic").alias("topic"))
         )
+    extra = extra or []
+    if extra and ties == "distinct":
+        raise ValueError("extra columns cannot ride along with ties='distinct'")
     kept = ranked.where(F.col("rank") <= k)
-    cols = [*group, "topic", "count"] + (["rank"] if with_rank else [])
-    return kept.select(*group, "topic", "count", F.col("rank").cast("bigint").alias("rank")).select(
-        *cols
-    )
+    cols = [*group, "topic", "count", *extra] + (["rank"] if with_rank else [])
+    return kept.select(
+        *group, "topic", "count", *extra, F.col("rank").cast("bigint").alias("rank")
+    ).select(*cols)
 
 
 def nest(

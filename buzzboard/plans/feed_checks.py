@@ -85,7 +85,11 @@ def _defects(lines: DataFrame) -> DataFrame:
 
 def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per segment file: lines of each defect kind, and repeated lines."""
-    flagged = _defects(tables.feed_lines(spark, data_dir))
+    # Distinct lines are counted on a 96-bit fingerprint, so line text never crosses
+    # the shuffle; collisions would have to happen inside one segment file.
+    flagged = _defects(tables.feed_lines(spark, data_dir)).withColumn(
+        "line_print", F.struct(F.xxhash64("line"), F.hash("line"))
+    )
 
     def n(flag: str):
         return F.count(F.when(F.col(flag), 1)).cast("bigint")
@@ -97,7 +101,9 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         n("is_long").alias("long"),
         n("is_bad_date").alias("bad_date"),
         n("is_no_names").alias("no_names"),
-        (F.count(F.lit(1)) - F.count_distinct("line_no", "line")).cast("bigint").alias("repeated"),
+        (F.count(F.lit(1)) - F.count_distinct("line_no", "line_print")).cast("bigint").alias(
+            "repeated"
+        ),
     )
 
 

@@ -54,17 +54,23 @@ def topic_streaks(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 
 
 def topic_day_over_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Each day's kept topics with the change in mentions against the previous day."""
-    counts, kept = _kept(spark, data_dir, k)
-    previous = counts.select(
-        F.date_add("day", 1).alias("day"), "topic", F.col("count").alias("prev_count")
-    )
-    joined = kept.join(previous, ["day", "topic"], "left")
-    prev = F.coalesce("prev_count", F.lit(0)).cast("bigint")
-    return joined.select(
+    """Each day's kept topics with the change in mentions against the previous day.
+
+    The previous day's count comes from ``lag`` over each topic's days, computed on the
+    daily counts before ranking: one scan of the feed, and a window whose partitions
+    hold at most one row per calendar day, however popular the topic.
+    """
+    counts = daily_mentions(tables.feed_records(spark, data_dir))
+    by_topic = Window.partitionBy("topic").orderBy("day")
+    previous = F.when(
+        F.lag("day").over(by_topic) == F.date_sub("day", 1), F.lag("count").over(by_topic)
+    ).otherwise(F.lit(0))
+    with_prev = counts.withColumn("prev_count", previous.cast("bigint"))
+    kept = top_k(with_prev, k, "keep", extra=["prev_count"])
+    return kept.select(
         F.col("day").alias("date"),
         "topic",
         "count",
-        prev.alias("prev_count"),
-        (F.col("count") - prev).alias("change"),
+        "prev_count",
+        (F.col("count") - F.col("prev_count")).alias("change"),
     )
