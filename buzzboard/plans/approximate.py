@@ -17,13 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzboard.functions.names import name_pieces
-from buzzboard.operators.counting import (
-    count_topics,
-    explode_mentions,
-    explode_record_topics,
-    with_strict_day,
-)
+from buzzboard.functions.names import name_pieces, record_topic_set
+from buzzboard.operators.counting import count_topics, explode_mentions, with_strict_day
 from buzzboard.operators.ranking import top_k
 from buzzboard.operators.sketches import approx_distinct, approx_quantiles
 from buzzboard.plans import tables
@@ -37,12 +32,12 @@ def _dated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_topic_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct non-empty topics per strict day with a valid record."""
-    dated = _dated(spark, data_dir)
-    days = dated.select("day").distinct()
-    estimate = approx_distinct(explode_record_topics(dated), ["day"], "topic", "est_topics")
-    return days.join(estimate, "day", "left").select(
-        F.col("day").alias("date"), F.coalesce("est_topics", F.lit(0.0)).alias("est_topics")
+    # explode_outer keeps a NULL-topic row for records without topics, so every day
+    # with a valid record appears; the sketch ignores the NULLs. One scan.
+    rows = _dated(spark, data_dir).select(
+        "day", F.explode_outer(record_topic_set("all_names")).alias("topic")
     )
+    return approx_distinct(rows, ["day"], "topic", "est_topics").withColumnRenamed("day", "date")
 
 
 def approx_record_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

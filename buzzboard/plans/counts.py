@@ -101,43 +101,42 @@ def record_topic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per strict day: records, named records, pieces and distinct non-empty topics."""
+    """Per strict day: records, named records, pieces and distinct non-empty topics.
+
+    One scan: each record's distinct topics are exploded (a record without topics
+    keeps one row), the rows are aggregated per (day, topic) - the first row of each
+    record carrying its record-level figures - and the per-topic rows are summed per
+    day. Distinct topics are the non-NULL topic groups of that day.
+    """
     dated = with_strict_day(tables.feed_records(spark, data_dir).select("date", "all_names"))
-    per_record = dated.select(
+    rows = dated.select(
         "day",
-        "all_names",
         F.coalesce(F.size(name_pieces("all_names")), F.lit(0)).alias("n_pieces"),
-        F.coalesce(F.size(record_topic_set("all_names")), F.lit(0)).alias("n_topics"),
-    )
-    volume = per_record.groupBy("day").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(F.col("n_topics") > 0, 1)).alias("named_records"),
-        F.sum("n_pieces").cast("bigint").alias("pieces"),
+        F.posexplode_outer(record_topic_set("all_names")).alias("pos", "topic"),
     )
-    topics = (
-        explode_record_topics(per_record)
-        .select("day", "topic")
-        .distinct()
-        .groupBy("day")
-        .agg(F.count(F.lit(1)).alias("distinct_topics"))
-    )
-    return volume.join(topics, "day", "left").select(
-        F.col("day").alias("date"),
-        "records",
-        "named_records",
-        "pieces",
-        F.coalesce("distinct_topics", F.lit(0)).cast("bigint").alias("distinct_topics"),
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    per_topic = rows.groupBy("day", "topic").agg(
+        F.count(F.when(first, 1)).alias("records"),
+        F.count(F.when(F.col("pos") == 0, 1)).alias("named_records"),
+        F.sum(F.when(first, F.col("n_pieces"))).alias("pieces"),
     )
+    return per_topic.groupBy("day").agg(
+        F.sum("records").cast("bigint").alias("records"),
+        F.sum("named_records").cast("bigint").alias("named_records"),
+        F.coalesce(F.sum("pieces"), F.lit(0)).cast("bigint").alias("pieces"),
+        F.count("topic").alias("distinct_topics"),
+    ).withColumnRenamed("day", "date")
 
 
 def daily_topic_share(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Each day's kept topics (rank <= k, ties kept) with their share of the day's pieces."""
-    records = tables.feed_records(spark, data_dir)
-    dated = with_strict_day(records.select("date", "all_names"))
-    kept = top_k(count_topics(explode_mentions(dated)), k, "keep")
-    pieces = dated.groupBy("day").agg(
-        F.sum(F.coalesce(F.size(name_pieces("all_names")), F.lit(0))).cast("bigint").alias("day_pieces")
-    )
+    """Each day's kept topics (rank <= k, ties kept) with their share of the day's pieces.
+
+    A day's pieces are the sum of its topic counts, so both the ranking and the day
+    totals come from the one (day, topic) aggregate of a single scan.
+    """
+    counts = daily_mentions(tables.feed_records(spark, data_dir))
+    kept = top_k(counts, k, "keep")
+    pieces = counts.groupBy("day").agg(F.sum("count").cast("bigint").alias("day_pieces"))
     return kept.join(pieces, "day").select(
         F.col("day").alias("date"),
         "topic",

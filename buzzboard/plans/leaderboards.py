@@ -25,6 +25,7 @@ from buzzboard.operators.counting import (
     line_records,
     with_strict_day,
 )
+from buzzboard.functions.names import piece_topics
 from buzzboard.operators.ranking import leaderboards, top_k
 from buzzboard.plans import tables
 from buzzboard.sources.feed import (
@@ -34,7 +35,7 @@ from buzzboard.sources.feed import (
     select_segments,
     typed_records,
 )
-from buzzboard.sources.sinks import fresh_dir, read_leaderboards, write_json_lines
+from buzzboard.sources.sinks import fresh_dir, read_leaderboards, shared_dir, write_json_lines
 
 
 def mention_boards(
@@ -238,11 +239,29 @@ def job_result_comparison(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     """Both jobs' daily leaderboards side by side over the same strictly dated records.
 
     One row per day and topic kept by either side, with ``mention_count`` and
-    ``record_count`` (NULL where that side did not keep the topic).
+    ``record_count`` (NULL where that side did not keep the topic). Both counts come
+    from one scan and one aggregate: every piece counts as a mention, and the first
+    occurrence of a non-empty topic within its record counts as a record.
     """
     records = with_strict_day(tables.feed_records(spark, data_dir).select("date", "all_names"))
-    by_mention = top_k(count_topics(explode_mentions(records)), k, "keep")
-    by_record = top_k(count_topics(explode_record_topics(records)), k, "distinct")
+    rows = records.select("day", piece_topics("all_names").alias("ts")).select(
+        "day", "ts", F.posexplode("ts").alias("pos", "topic")
+    )
+    first = (F.array_position("ts", F.col("topic")) == F.col("pos") + 1) & (F.col("topic") != "")
+    # The two sides prune different columns from the aggregate, so Spark would compute it
+    # twice; materialising it in the shared checkpoint folder reads the feed once.
+    shared_dir(spark)
+    both = (
+        rows.groupBy("day", "topic")
+        .agg(F.count(F.lit(1)).alias("mentions"), F.count(F.when(first, 1)).alias("records"))
+        .checkpoint(eager=True)
+    )
+    by_mention = top_k(both.withColumnRenamed("mentions", "count"), k, "keep")
+    by_record = top_k(
+        both.where(F.col("records") > 0).select("day", "topic", F.col("records").alias("count")),
+        k,
+        "distinct",
+    )
     joined = by_mention.withColumnRenamed("count", "mention_count").join(
         by_record.withColumnRenamed("count", "record_count"), ["day", "topic"], "full"
     )

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzboard.functions.names import record_topic_set
 from buzzboard.operators.counting import count_topics, explode_mentions, with_strict_day
 from buzzboard.operators.ranking import leaderboards, top_k
 from buzzboard.plans import tables
@@ -33,25 +32,21 @@ def daily_top_sources(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 def topic_source_spread(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Kept topics per day with their mentions and the number of distinct sites naming them.
 
-    The distinct (day, topic, site) triples are formed only for topics kept on the day's
-    board: the small kept set is joined first, so the long tail never reaches the
-    distinct count.
+    One scan: pieces are counted per (day, topic, site); summing those per (day, topic)
+    gives the mention count, and counting the groups with a site gives the sites. The
+    empty topic names no site.
     """
     records = with_strict_day(
         tables.feed_records(spark, data_dir).select("date", "source_common_name", "all_names")
     )
-    kept = top_k(count_topics(explode_mentions(records)), k, "keep")
-    named = records.where(F.col("source_common_name").isNotNull()).select(
-        "day", "source_common_name", F.explode(record_topic_set("all_names")).alias("topic")
+    pieces = explode_mentions(records, ["day", "source_common_name"])
+    by_site = pieces.groupBy("day", "topic", "source_common_name").agg(
+        F.count(F.lit(1)).alias("n")
     )
-    sites = (
-        named.join(kept.select("day", "topic"), ["day", "topic"], "left_semi")
-        .groupBy("day", "topic")
-        .agg(F.count_distinct("source_common_name").alias("sites"))
-    )
-    return kept.join(sites, ["day", "topic"], "left").select(
-        F.col("day").alias("date"),
-        "topic",
-        "count",
-        F.coalesce("sites", F.lit(0)).cast("bigint").alias("sites"),
+    named_by_site = F.col("source_common_name").isNotNull() & (F.col("topic") != "")
+    per_topic = by_site.groupBy("day", "topic").agg(
+        F.sum("n").cast("bigint").alias("count"),
+        F.count(F.when(named_by_site, 1)).alias("sites"),
     )
+    kept = top_k(per_topic, k, "keep", extra=["sites"])
+    return kept.select(F.col("day").alias("date"), "topic", "count", "sites")

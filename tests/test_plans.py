@@ -64,3 +64,35 @@ def test_board_refresh_reads_only_touched_days(spark, sf001, scratch):
     text = plan(table.totals(spark, table.batch_days(spark, 1)))
     assert "dynamicpruningexpression(day" in text
     assert re.search(r"PartitionFilters: \[.*\(batch#\d+ = 1\)", text)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "daily_topic_share",
+        "daily_topic_ranks",
+        "daily_feed_volume",
+        "job_result_comparison",
+        "approx_daily_topic_cardinality",
+        "approx_daily_heavy_hitters",
+        "topic_source_spread",
+        "topic_day_over_day",
+        "topic_timeline_from_feed",
+    ],
+)
+def test_feed_is_scanned_once(spark, sf001, name):
+    df = JOBS[name](spark, sf001)
+    df.collect()
+    final = plan_after_run(df)
+    # At most one scan: a job that materialises a shared aggregate first reads the
+    # checkpoint instead.
+    assert len(re.findall(r"FileScan parquet", final)) <= 1, final
+
+
+def plan_after_run(df) -> str:
+    """The final adaptive plan of a DataFrame that has been run."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    text = out.getvalue()
+    return text.split("+- == Initial Plan ==")[0]
