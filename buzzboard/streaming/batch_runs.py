@@ -213,11 +213,19 @@ class IncrementalDailyBoards:
             visible = visible.where(F.col("_seg_time") <= until)
         last = self.last_segment_time(spark)
         new = visible if last is None else visible.where(F.col("_seg_time") > last)
-        touched = new.select(strict_day("date").alias("day")).where(F.col("day").isNotNull()).distinct()
-        dated = visible.withColumn("day", strict_day("date")).join(touched, "day", "left_semi")
-        boards = leaderboards(daily_mentions(dated.drop("day")), self.k, "keep")
+        # One pass over the new files: the days they touch (bounded by the calendar) and
+        # the newest segment time among them.
+        touched = (
+            new.select(strict_day("date").alias("day"), "_seg_time")
+            .groupBy("day")
+            .agg(F.max("_seg_time").alias("newest"))
+            .collect()
+        )
+        newest = max((r.newest for r in touched), default=None)
+        days = [r.day for r in touched if r.day is not None]
+        dated = visible.where(strict_day("date").isin(days))
+        boards = leaderboards(daily_mentions(dated), self.k, "keep")
         overwrite_partitions(boards.withColumnRenamed("day", "date"), self.boards_path, ["date"])
-        newest = new.agg(F.max("_seg_time")).first()[0]
         if newest is not None:
             runs = self.runs(spark)
             run_no = 0 if runs is None else runs.count()
