@@ -67,11 +67,13 @@ def daily_counts_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_mentions_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per piece of every record, with its strict day (NULL if invalid)."""
-    records = tables.feed_records(spark, data_dir)
+    records = tables.feed_records(spark, data_dir).select(
+        "gkg_record_id", "segment", strict_day("date").alias("day"), "all_names"
+    )
     return records.select(
         "gkg_record_id",
         "segment",
-        strict_day("date").alias("day"),
+        "day",
         F.posexplode(piece_topics("all_names")).alias("pos", "topic"),
     ).select(
         "gkg_record_id", "segment", "day", (F.col("pos") + 1).cast("int").alias("position"), "topic"
@@ -80,12 +82,11 @@ def topic_mentions_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_topics_exploded(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw line (24+ fields) and distinct non-empty topic, with its sliced day."""
-    lines = line_records(tables.feed_lines(spark, data_dir))
+    lines = line_records(tables.feed_lines(spark, data_dir)).select(
+        "segment", "line_no", sliced_day("date").alias("day"), "all_names"
+    )
     return lines.select(
-        "segment",
-        "line_no",
-        sliced_day("date").alias("day"),
-        F.explode(record_topic_set("all_names")).alias("topic"),
+        "segment", "line_no", "day", F.explode(record_topic_set("all_names")).alias("topic")
     )
 
 
@@ -109,10 +110,15 @@ def daily_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     day. Distinct topics are the non-NULL topic groups of that day.
     """
     dated = with_strict_day(tables.feed_records(spark, data_dir).select("date", "all_names"))
-    rows = dated.select(
+    # Per-record values are computed before the explode; in the same select they would
+    # be evaluated once per exploded row.
+    per_record = dated.select(
         "day",
         F.coalesce(F.size(name_pieces("all_names")), F.lit(0)).alias("n_pieces"),
-        F.posexplode_outer(record_topic_set("all_names")).alias("pos", "topic"),
+        record_topic_set("all_names").alias("topics"),
+    )
+    rows = per_record.select(
+        "day", "n_pieces", F.posexplode_outer("topics").alias("pos", "topic")
     )
     first = F.col("pos").isNull() | (F.col("pos") == 0)
     per_topic = rows.groupBy("day", "topic").agg(

@@ -25,7 +25,7 @@ from buzzboard.operators.counting import (
     line_records,
     with_strict_day,
 )
-from buzzboard.functions.names import piece_topics
+from buzzboard.functions.names import piece_topics, record_topic_set
 from buzzboard.operators.ranking import leaderboards, top_k
 from buzzboard.plans import tables
 from buzzboard.sources.feed import (
@@ -240,20 +240,33 @@ def job_result_comparison(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
     One row per day and topic kept by either side, with ``mention_count`` and
     ``record_count`` (NULL where that side did not keep the topic). Both counts come
-    from one scan and one aggregate: every piece counts as a mention, and the first
-    occurrence of a non-empty topic within its record counts as a record.
+    from one scan and one aggregate: each record contributes every piece as a mention
+    and each distinct non-empty topic as a record, tagged in one array whose explode is
+    linear in the record's pieces.
     """
     records = with_strict_day(tables.feed_records(spark, data_dir).select("date", "all_names"))
-    rows = records.select("day", piece_topics("all_names").alias("ts")).select(
-        "day", "ts", F.posexplode("ts").alias("pos", "topic")
+
+    def tagged(topics, mention: int, record: int):
+        return F.transform(
+            topics,
+            lambda t: F.struct(
+                t.alias("topic"), F.lit(mention).alias("m"), F.lit(record).alias("r")
+            ),
+        )
+
+    tags = F.concat(
+        tagged(piece_topics("all_names"), 1, 0), tagged(record_topic_set("all_names"), 0, 1)
     )
-    first = (F.array_position("ts", F.col("topic")) == F.col("pos") + 1) & (F.col("topic") != "")
+    rows = records.select("day", F.explode(tags).alias("t")).select("day", "t.*")
     # The two sides prune different columns from the aggregate, so Spark would compute it
     # twice; materialising it in the shared checkpoint folder reads the feed once.
     shared_dir(spark)
     both = (
         rows.groupBy("day", "topic")
-        .agg(F.count(F.lit(1)).alias("mentions"), F.count(F.when(first, 1)).alias("records"))
+        .agg(
+            F.sum("m").cast("bigint").alias("mentions"),
+            F.sum("r").cast("bigint").alias("records"),
+        )
         .checkpoint(eager=True)
     )
     by_mention = top_k(both.withColumnRenamed("mentions", "count"), k, "keep")
