@@ -215,7 +215,9 @@ class ClosingBoards:
         progress = spark.read.parquet(self.progress_path).agg(F.max("seg_time")).first()[0]
         if progress is None:
             return
-        self.table.refresh(spark, days.where(self.closes_at(F.col("day")) < F.lit(progress)))
+        closing = days.where(self.closes_at(F.col("day")) < F.lit(progress))
+        if not closing.isEmpty():
+            self.table.refresh(spark, closing)
 
     def close_all(self, spark: SparkSession) -> None:
         """The feed has ended: emit every day still open."""
