@@ -133,3 +133,20 @@ def test_unknown_tie_policy_is_rejected(spark, records):
         top_k(counts, 3, "random")
     with pytest.raises(ValueError):
         leaderboards(counts, 0)
+
+
+@pytest.mark.parametrize("parts", [1, 5, 40])
+def test_global_positions_number_rows_in_order(spark, parts):
+    from buzzboard.operators.ranking import global_positions
+
+    # Made-up rows with heavy ties on the leading sort key.
+    rows = [(i % 7, f"t{(i * 37) % 101:03d}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "count INT, topic STRING, id INT")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        got = global_positions(df, [F.col("count").desc(), F.col("topic"), F.col("id")]).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    ordered = sorted(rows, key=lambda r: (-r[0], r[1], r[2]))
+    assert sorted((r.position, r.id) for r in got) == [(i + 1, r[2]) for i, r in enumerate(ordered)]
