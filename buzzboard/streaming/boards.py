@@ -3,6 +3,7 @@
 Layout under ``root``::
 
     counts/day=<d>/batch=<n>/   partial (day, topic, count) of one unit of input
+    totals/day=<d>/             current (topic, count) of day d, for readers of counts
     boards/date=<d>/            the current leaderboard of day d
 
 Each unit of input (a micro-batch, a commit group) adds its partial counts under its
@@ -38,6 +39,7 @@ class DailyBoardTable:
     def __init__(self, root: str, k: int = 10, ties: str = "keep", list_key: str = "result"):
         self.root = root.rstrip("/")
         self.counts_path = f"{self.root}/counts"
+        self.totals_path = f"{self.root}/totals"
         self.boards_path = f"{self.root}/boards"
         self.k = k
         self.ties = ties
@@ -71,6 +73,19 @@ class DailyBoardTable:
             return spark.createDataFrame([], "day DATE")
         return table.where(F.col("batch") == batch).select("day").distinct()
 
+    def refresh_totals(self, spark: SparkSession, days: DataFrame) -> None:
+        """Rewrite the current counts of ``days`` into the compact totals table."""
+        totals = self.totals(spark, days)
+        if totals is not None:
+            overwrite_partitions(totals, self.totals_path, ["day"])
+
+    def current_totals(self, spark: SparkSession) -> DataFrame:
+        """Current ``day, topic, count`` as kept by ``refresh_totals`` (a plain scan)."""
+        table = read_if_exists(spark, self.totals_path)
+        if table is None:
+            return spark.createDataFrame([], "day DATE, topic STRING, count BIGINT")
+        return table.select(F.col("day").cast("date").alias("day"), "topic", "count")
+
     def refresh(self, spark: SparkSession, days: DataFrame) -> None:
         """Recompute and replace the boards of ``days``."""
         totals = self.totals(spark, days)

@@ -80,11 +80,17 @@ def start(
 def mention_counts_stream(
     spark: SparkSession, landing: str, root: str, checkpoint: str, **options
 ) -> tuple[StreamingQuery, DailyBoardTable]:
-    """Running mention counts per strict day and topic; read them with ``totals``."""
+    """Running mention counts per strict day and topic.
+
+    Each batch adds its partial counts and rewrites the current counts of the days it
+    touched; read them with ``current_totals``.
+    """
     table = DailyBoardTable(root)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         table.add_counts(daily_mentions(batch), batch_id)
+        table.refresh_totals(session, table.batch_days(session, batch_id))
 
     stream = record_stream(spark, landing, options.pop("max_files_per_trigger", None))
     return start(stream.select("date", "all_names"), on_batch, checkpoint, **options), table

@@ -38,7 +38,9 @@ def test_mention_counts_stream(spark, scratch):
         spark, landing, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1
     )
     query.awaitTermination()
-    assert spark_rows(table.totals(spark)) == spark_rows(daily_mentions(records_frame(spark)))
+    want = spark_rows(daily_mentions(records_frame(spark)))
+    assert spark_rows(table.totals(spark)) == want
+    assert spark_rows(table.current_totals(spark)) == want
 
 
 def test_late_aware_stream_drops_records_past_the_window(spark, scratch):
