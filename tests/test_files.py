@@ -31,6 +31,7 @@ def line(date="20150218230000", names="X,1", fields=27, quotations="", code="1")
     return "\t".join(f)
 
 
+# Deliberately malformed lines, made up for the test: one defect per case.
 CASES = {
     "23 fields": line(fields=23),
     "24 fields": line(fields=24),
@@ -152,7 +153,7 @@ def test_json_sinks(spark, scratch):
     assert text == [{"date": "2015-02-18", "result": [{"topic": "Beta", "count": 3}]}]
 
 
-# The five shapes earlier result files were written in, one line each.
+# The five shapes earlier result files were written in, one made-up board each.
 SHAPES = [
     '{"date":"2015-02-18","result":[{"topic":"Beta","count":3}]}',
     '{"date":"2015-02-18","results":[{"topic":"Beta","count":3}]}',
@@ -178,6 +179,8 @@ def test_every_board_shape_loads_to_the_same_board(spark):
 
 
 def test_unreadable_and_undated_boards(spark):
+    # Made-up bodies: a line cut off mid-text, a board without a day, an empty array and
+    # an impossible day.
     bodies = ['{"date":"2015-02-18","res', '{"result":[]}', '[]', '{"date":"2015-02-30","result":[]}']
     parsed = {r.file: (r.valid, r.boards) for r in board_io.parse_board_lines(board_lines(spark, bodies)).collect()}
     assert parsed["f0.json"] == (False, None)
