@@ -179,9 +179,24 @@ def glob_to_regex(pattern: str) -> str:
     return "^" + "".join(out) + "$"
 
 
+_GLOB_CHARS = set("*?{}[]\\")
+
+
 def segment_matches(pattern: str, segment: str | Column = "segment") -> Column:
-    """True where the segment file name equals ``pattern + '.gkg.csv'`` under glob rules."""
+    """True where the segment file name equals ``pattern + '.gkg.csv'`` under glob rules.
+
+    A literal name becomes an equality and a literal prefix followed by one ``*`` a
+    prefix test, both of which Parquet can push down and use to skip row groups; any
+    other pattern becomes an anchored regular expression.
+    """
     c = F.col(segment) if isinstance(segment, str) else segment
+    stem = pattern[:-1] if pattern.endswith("*") else pattern
+    if not _GLOB_CHARS & set(stem):
+        if stem == pattern:
+            return c == pattern + ".gkg.csv"
+        if not stem:
+            return c.endswith(".gkg.csv")
+        return c.startswith(stem) & c.endswith(".gkg.csv")
     return c.rlike(glob_to_regex(pattern + ".gkg.csv"))
 
 

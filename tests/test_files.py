@@ -265,3 +265,22 @@ def test_quoted_scan_matches_python_csv(spark, request, folder):
         fields = [f if f != "" else None for f in fields] + [None] * 27
         want[(r.segment, r.line_no)] = (fields[0], fields[23], fields[26])
     assert got == want
+
+
+@pytest.mark.parametrize("pattern", ["*", "2015*", "20150219000000", "2015021?000000", "{20150218,2016}*", "[!2]*"])
+def test_segment_selection_agrees_with_glob_rules(spark, pattern):
+    import re
+
+    from buzzboard.sources.feed import segment_matches
+
+    names = [
+        "20150218230000.gkg.csv",
+        "20150219000000.gkg.csv",
+        "20160101000000.gkg.csv",
+        "20150219000000.translation.gkg.csv",
+        "20150219000000.gkg.csv.bak",
+    ]
+    df = spark.createDataFrame([(n,) for n in names], "segment STRING")
+    got = sorted(r.segment for r in df.where(segment_matches(pattern)).collect())
+    regex = re.compile(glob_to_regex(pattern + ".gkg.csv"))
+    assert got == sorted(n for n in names if regex.match(n))
