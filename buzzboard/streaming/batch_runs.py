@@ -45,8 +45,9 @@ class CommitLog:
 
     def last(self, spark: SparkSession):
         """The last committed unit as a Row, or None."""
-        rows = self.entries(spark).orderBy(F.col("unit").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        entries = self.entries(spark)
+        newest = entries.agg(F.max_by(F.struct(*entries.columns), "unit").alias("e")).first()
+        return newest.e if newest is not None and newest.e is not None else None
 
     def commit(self, spark: SparkSession, units: list[tuple[int, str, str, str, int]]) -> None:
         """Commit units ``(unit, attempt, first_segment, last_segment, files)`` at once.
