@@ -42,6 +42,7 @@ JOBS = {
     "daily_top_mentions_drop_empty": leaderboards.daily_top_mentions_drop_empty,
     "daily_top_mentions_from_lines": leaderboards.daily_top_mentions_from_lines,
     "daily_top_mentions_by_feed": leaderboards.daily_top_mentions_by_feed,
+    "daily_top_mentions_by_language": leaderboards.daily_top_mentions_by_language,
     "weekly_top_mentions": leaderboards.weekly_top_mentions,
     "range_top_mentions": leaderboards.range_top_mentions,
     "job_result_comparison": leaderboards.job_result_comparison,

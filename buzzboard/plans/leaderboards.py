@@ -211,6 +211,28 @@ def daily_top_mentions_by_feed(spark: SparkSession, data_dir: str, k: int = 10)
     )
 
 
+def source_language(translation_info: str = "translation_info") -> F.Column:
+    """The ``srclc`` code of a translated record's ``translation_info``, else ``native``."""
+    code = F.regexp_extract(F.col(translation_info), r"srclc:([^;]*)", 1)
+    return F.when(F.coalesce(code, F.lit("")) != "", code).otherwise(F.lit("native"))
+
+
+def daily_top_mentions_by_language(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Mention leaderboards per source language of the record and strict day, ties kept.
+
+    Translated records carry their source language in ``translation_info``
+    (``srclc:<code>;...``); records without one count as ``native``.
+    """
+    records = tables.feed_records(spark, data_dir).select(
+        source_language().alias("language"), "date", "all_names"
+    )
+    keys = ["language", "day"]
+    counts = count_topics(explode_mentions(with_strict_day(records), keys), keys)
+    return leaderboards(counts, k, group=keys).select(
+        "language", F.col("day").alias("date"), "result"
+    )
+
+
 def weekly_top_mentions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Mention leaderboard per Monday-to-Sunday week, ties kept."""
     records = with_strict_day(tables.feed_records(spark, data_dir).select("date", "all_names"))
