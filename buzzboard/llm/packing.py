@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -19,9 +20,11 @@ SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: A run of spaces and newlines with the text behind it: the tokenizer never joins across its beginning.
-CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-#: Other white space next to a space or newline; such texts are tokenized in one piece.
+#: Latin letters. The tokenizer's split pattern never joins them with a following sign, digit or space.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Spaces and newlines, signs, then letters: texts are cut only where the tokenizer cuts them too.
+CHUNK = re.compile(rf"[ \n]*[^ \n{LATIN}]*[{LATIN}]*")
+#: Other white space next to a space or newline; such texts, and those with added tokens, are tokenized in one piece.
 MIXED_SPACE = re.compile(r"[^\S \n][ \n]")
 CACHED_CHUNKS = 400_000
 
@@ -33,23 +36,24 @@ class ChunkTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.asarray(x.ids, "<u4").tobytes() for x in found]
+        return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
 
     def __call__(self, text: str) -> bytes:
-        if MIXED_SPACE.search(text):
+        if MIXED_SPACE.search(text) or any(token in text for token in self.added):
             return self.encode([text])[0]
         chunks, known = CHUNK.findall(text), self.known
-        new = list({c for c in chunks if c not in known})
+        new = list(set(chunks).difference(known))
         if new:
             if len(known) > CACHED_CHUNKS:
                 known.clear()
                 new = list(set(chunks))
             known.update(zip(new, self.encode(new)))
-        return b"".join([known[c] for c in chunks])
+        return b"".join(map(known.__getitem__, chunks))
 
 
 def pieces_of(length: int, most: int) -> Iterator[tuple[int, int]]:
