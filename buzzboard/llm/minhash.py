@@ -33,33 +33,39 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _shingle_hashes(text: Column) -> Column:
-    """Sorted non-negative hashes of all shingles."""
+    """Non-negative hashes of all shingles."""
     words = F.transform(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), lambda x: F.xxhash64(x))
 
     def shingles(w: Column) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(w) - SHINGLE_WORDS, F.lit(0)))
         hashed = lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(SHINGLE_WORDS)))
-        return F.sort_array(F.transform(starts, lambda i: F.shiftrightunsigned(hashed(i), 1)))
+        return F.transform(starts, lambda i: F.shiftrightunsigned(hashed(i), 1))
 
     return _let(words, shingles)
 
 
-def _filled_bins(lowest: Column) -> Column:
-    """The hash of every bin, given the lowest hashes of those that have one."""
-    every = F.sequence(F.lit(0), F.lit(BINS - 1))
-    own = _let(
-        F.transform(lowest, _bin),
-        lambda bins: F.transform(every, lambda k: F.get(lowest, F.array_position(bins, k).cast("int") - 1)),
-    )
-
-    def borrow(bins: Column) -> Column:
-        probe = lambda k, step: F.get(bins, F.pmod(F.xxhash64(k, F.lit(step)), F.lit(BINS)).cast("int"))
-        last = lambda k: F.array_min(F.transform(lowest, lambda x: F.struct(F.xxhash64(k, _bin(x)), x.alias("hash"))))
-        return F.transform(
-            bins, lambda x, k: F.coalesce(x, *(probe(k, step) for step in range(PROBES)), last(k).getField("hash"))
-        )
+def _bins(hashes: Column) -> Column:
+    """The lowest hash of each bin, null for an empty one.
 
-    return _let(own, borrow)
+    Each bin also gets the highest hash that it can hold, so that every bin has a first one.
+    """
+    highest = F.array(*(F.lit(((k + 1) << BIN_SHIFT) - 1) for k in range(BINS)))
+    in_order = F.sort_array(F.concat(hashes, highest))
+    other_bin = lambda x, before: x.bitwiseXOR(before) >= 1 << BIN_SHIFT
+    first = lambda every: F.filter(every, lambda x, i: (i == 0) | other_bin(x, F.get(every, i - 1)))
+    low = (1 << BIN_SHIFT) - 1
+    empty = lambda x: x.bitwiseAND(F.lit(low)) == low
+    return F.transform(_let(in_order, first), lambda x: F.when(~empty(x), x))
+
+
+def _filled(bins: Column) -> Column:
+    """The same bins, with the hash of another one in each that is empty."""
+    probe = lambda k, step: F.get(bins, F.pmod(F.xxhash64(k, F.lit(step)), F.lit(BINS)).cast("int"))
+    there = lambda: F.filter(bins, lambda x: x.isNotNull())
+    nearest = lambda k: F.array_min(F.transform(there(), lambda x: F.struct(F.xxhash64(k, _bin(x)), x.alias("hash"))))
+    return F.transform(
+        bins, lambda x, k: F.coalesce(x, *(probe(k, step) for step in range(PROBES)), nearest(k).getField("hash"))
+    )
 
 
 def fingerprint(text: Column) -> Column:
@@ -68,8 +74,7 @@ def fingerprint(text: Column) -> Column:
     Equal texts get equal fingerprints. A text of fewer than five words is one shingle; null,
     empty and blank texts share one fingerprint of their own.
     """
-    first = lambda hashes: F.filter(hashes, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(hashes, i - 1))))
-    bins = _let(_let(_shingle_hashes(F.coalesce(text, F.lit(""))), first), _filled_bins)
+    bins = _let(_bins(_shingle_hashes(F.coalesce(text, F.lit("")))), _filled)
     digit = lambda x: F.substring(F.lit("0123456789abcdef"), x.bitwiseAND(F.lit(15)).cast("int") + 1, F.lit(1))
     return F.array_join(F.transform(bins, digit), "")
 
