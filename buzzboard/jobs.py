@@ -3,8 +3,8 @@
     python -m buzzboard.jobs daily_top_mentions --data /path/to/tables --output /path/out
     python -m buzzboard.jobs daily_top_mentions_from_files --data s3a://feed/gkg --pattern '201503*'
 
-Table jobs read the Parquet tables in ``--data``; file jobs read the segment files
-under ``--data`` matching ``--pattern``. Jobs that produce files write them to
+Table jobs read the Parquet tables in ``--data``, file jobs the segment files under it;
+both see only feed files whose name matches ``--pattern``. Jobs that produce files write them to
 ``--output``; for the others ``--output`` saves the result there as Parquet.
 """
 
@@ -24,6 +24,7 @@ from buzzboard.plans import (
     leaderboards,
     runs,
     sources_view,
+    tables,
 )
 
 FILE_JOBS = {
@@ -75,6 +76,7 @@ JOBS = {
     "timeline_lookup": boards.timeline_lookup,
     "timeline_slots": boards.timeline_slots,
     "topic_timeline": boards.topic_timeline,
+    "timeline_zoom": boards.timeline_zoom,
     "topic_timeline_from_feed": boards.topic_timeline_from_feed,
     "timeline_feed_export": boards.timeline_feed_export,
     "normalize_board_files": boards.normalize_board_files,
@@ -100,21 +102,20 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(JOBS) + sorted(FILE_JOBS))
     parser.add_argument("--data", required=True, help="folder with the input Parquet tables")
     parser.add_argument("--output", help="folder for the job's files or its saved result")
-    parser.add_argument("--pattern", default="*", help="segment file name pattern (file jobs)")
+    parser.add_argument("--pattern", help="segment file name pattern; all files by default")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"buzzboard-{args.job}").getOrCreate()
     if args.job in FILE_JOBS:
-        result = FILE_JOBS[args.job](spark, args.data, pattern=args.pattern, output=args.output)
+        result = FILE_JOBS[args.job](spark, args.data, pattern=args.pattern or "*", output=args.output)
         result.show(args.show, truncate=False)
         return
     job = JOBS[args.job]
-    if args.output and "output" in inspect.signature(job).parameters:
-        result = job(spark, args.data, output=args.output)
-    else:
-        result = job(spark, args.data)
-        if args.output:
-            result.write.mode("errorifexists").parquet(args.output)
+    writes = args.output and "output" in inspect.signature(job).parameters
+    with tables.segments(args.pattern):
+        result = job(spark, args.data, output=args.output) if writes else job(spark, args.data)
+    if args.output and not writes:
+        result.write.mode("errorifexists").parquet(args.output)
     result.show(args.show, truncate=False)
 
 

@@ -43,7 +43,7 @@ def approx_daily_topic_cardinality(spark: SparkSession, data_dir: str) -> DataFr
 def approx_record_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per strict day: approximate median and 90th percentile of pieces per record."""
     sizes = _dated(spark, data_dir).select(
-        "day", F.coalesce(F.size(name_pieces("all_names")), F.lit(0)).alias("size")
+        "day", F.coalesce(F.array_size(name_pieces("all_names")), F.lit(0)).alias("size")
     )
     return approx_quantiles(sizes, ["day"], "size", {"p50": 0.5, "p90": 0.9}).withColumnRenamed(
         "day", "date"

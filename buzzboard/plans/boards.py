@@ -18,6 +18,7 @@ from buzzboard.plans.leaderboards import mention_boards
 from buzzboard.sources.boards import BOARD_SCHEMA, parse_board_lines, saved_boards
 from buzzboard.sources.sinks import (
     fresh_dir,
+    read_if_exists,
     write_json_lines,
     write_single_text,
     write_table,
@@ -64,14 +65,28 @@ def timeline_slots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_timeline(
-    spark: SparkSession, data_dir: str, step_days: int = 1
+    spark: SparkSession, data_dir: str, step_days: int = 1, start: str | None = None, end: str | None = None
 ) -> DataFrame:
-    """The viewer's grid: every day of the saved range, ten topic slots each."""
+    """The viewer's grid: ten topic slots for each day from ``start`` to ``end``.
+
+    Both are ``yyyy-MM-dd`` texts; the saved range is shown where they are missing.
+    """
     latest = latest_board_per_day(spark, data_dir)
-    days = calendar(date_extent(latest), step_days)
+    days = calendar(date_extent(latest), step_days, start, end)
     return slots(lookup(days, latest))
 
 
+def timeline_zoom(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2015-02-01",
+    end: str = "2015-03-31",
+    step_days: int = 2,
+) -> DataFrame:
+    """The viewer's grid after zooming: only the days that ``start``, ``end`` and the step choose."""
+    return topic_timeline(spark, data_dir, step_days, start, end)
+
+
 def topic_timeline_from_feed(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The same grid built straight from the feed's mention leaderboards."""
     boards = mention_boards(tables.feed_records(spark, data_dir), k)
@@ -140,7 +155,7 @@ def normalize_board_files(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(~F.col("valid"), 1)).alias("dropped_lines"),
         F.sum(
-            F.coalesce(F.size(F.filter("boards", lambda b: b["date"].isNull())), F.lit(0))
+            F.coalesce(F.array_size(F.filter("boards", lambda b: b["date"].isNull())), F.lit(0))
         ).alias("dropped_boards"),
     )
     write_json_lines(report.coalesce(1), f"{output}/report")
@@ -155,11 +170,11 @@ def board_file_census(spark: SparkSession, data_dir: str) -> DataFrame:
         "file",
         "written_at",
         F.col("valid"),
-        F.coalesce(F.size("boards"), F.lit(0)).alias("boards"),
-        F.coalesce(F.size(F.filter("boards", lambda b: F.size(b["result"]) == 0)), F.lit(0)).alias(
+        F.coalesce(F.array_size("boards"), F.lit(0)).alias("boards"),
+        F.coalesce(F.array_size(F.filter("boards", lambda b: F.array_size(b["result"]) == 0)), F.lit(0)).alias(
             "empty"
         ),
-        F.coalesce(F.size(F.filter("boards", lambda b: b["date"].isNull())), F.lit(0)).alias(
+        F.coalesce(F.array_size(F.filter("boards", lambda b: b["date"].isNull())), F.lit(0)).alias(
             "undated"
         ),
         F.array_min(F.transform("boards", lambda b: b["date"])).alias("lo"),
@@ -190,9 +205,9 @@ def board_drift_check(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
     return both.select(
         "date",
-        F.size("saved").cast("bigint").alias("saved_topics"),
-        F.size("computed").cast("bigint").alias("computed_topics"),
-        F.size(F.array_intersect(topics("saved"), topics("computed"))).cast("bigint").alias("common"),
+        F.array_size("saved").cast("bigint").alias("saved_topics"),
+        F.array_size("computed").cast("bigint").alias("computed_topics"),
+        F.array_size(F.array_intersect(topics("saved"), topics("computed"))).cast("bigint").alias("common"),
         (F.array_sort("saved") == F.array_sort("computed")).alias("same"),
     )
 
@@ -220,8 +235,8 @@ def board_upsert(
 ) -> DataFrame:
     """Merge the feed's fresh mention boards into the saved boards and write the table.
 
-    The leaderboard table at ``output`` is partitioned by ``date``. It is first seeded
-    with the latest saved board of each day; fresh boards are then written with
+    The leaderboard table at ``output`` is partitioned by ``date``. A new table is
+    first seeded with the latest saved board of each day; fresh boards are then written with
     dynamic partition overwrite, which replaces exactly the recomputed days and keeps
     all others - the upsert, done by the file layout instead of a join. Returns the
     merged table.
@@ -233,7 +248,8 @@ def board_upsert(
         "date", "result", F.lit("computed").alias("origin")
     )
     output = output or fresh_dir(spark, "board_upsert")
-    write_table(saved, output, partition_by=["date"])
+    if read_if_exists(spark, output) is None:
+        write_table(saved, output, partition_by=["date"])
     overwrite_partitions(computed, output, ["date"])
     table = spark.read.parquet(output)
     return table.select(F.col("date").cast("date").alias("date"), "result", "origin")

@@ -96,7 +96,7 @@ def record_topic_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(
         "gkg_record_id",
         "segment",
-        F.coalesce(F.size(name_pieces("all_names")), F.lit(0)).cast("bigint").alias("pieces"),
+        F.coalesce(F.array_size(name_pieces("all_names")), F.lit(0)).cast("bigint").alias("pieces"),
         F.coalesce(record_topic_set("all_names"), _empty_topics()).alias("topics"),
     )
 
@@ -114,7 +114,7 @@ def daily_feed_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     # be evaluated once per exploded row.
     per_record = dated.select(
         "day",
-        F.coalesce(F.size(name_pieces("all_names")), F.lit(0)).alias("n_pieces"),
+        F.coalesce(F.array_size(name_pieces("all_names")), F.lit(0)).alias("n_pieces"),
         record_topic_set("all_names").alias("topics"),
     )
     rows = per_record.select(

@@ -61,10 +61,14 @@ def parse_board_lines(board_lines: DataFrame) -> DataFrame:
     """Per line: ``valid`` (the body is JSON) and ``boards``, the parsed board array.
 
     ``boards`` holds structs ``(item, date, result)`` with the 1-based array position;
-    it is NULL for a line that is not JSON. No row is dropped, so per-line reports
+    it is NULL for a line that is not one JSON value: text behind the first value and
+    objects that repeat a key make a line invalid. No row is dropped, so per-line reports
     (bad lines, empty files) can count every line.
     """
-    valid = F.try_parse_json(F.col("body")).isNotNull()
+    # As the only element of an array, the whole line must be one JSON value.
+    alone = F.concat(F.lit("["), "body", F.lit("]"))
+    one_value = F.array_size(F.from_json(alone, T.ArrayType(T.StringType()))) == 1
+    valid = F.try_parse_json(alone).isNotNull() & F.coalesce(one_value, F.lit(False))
     boards = F.transform(
         _raw_boards(F.col("body")),
         lambda b, i: F.struct(

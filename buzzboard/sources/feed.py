@@ -196,7 +196,9 @@ def segment_matches(pattern: str, segment: str | Column = "segment") -> Column:
             return c == pattern + ".gkg.csv"
         if not stem:
             return c.endswith(".gkg.csv")
-        return c.startswith(stem) & c.endswith(".gkg.csv")
+        # The length keeps prefix and ending from sharing characters.
+        shortest = F.char_length(c) >= len(stem + ".gkg.csv")
+        return c.startswith(stem) & c.endswith(".gkg.csv") & shortest
     return c.rlike(glob_to_regex(pattern + ".gkg.csv"))
 
 

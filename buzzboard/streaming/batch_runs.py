@@ -1,239 +1,191 @@
 """Restartable and incremental batch runs of the daily leaderboard job.
 
-Both keep a small commit log next to their output. Work is done in units of segment
-files taken in name order; a unit's partial counts are written first and the unit is
-committed by appending one log row afterwards. Readers and restarts trust only the
-log, so a stop at any point leaves either a committed unit or files that the next run
-overwrites - never a unit counted twice or skipped.
+Both keep the names of processed segment files in a log next to their output and take
+whatever files are not in it, however late they arrive and wherever their names sort.
+Partial counts are written first, under the id of the attempt; a commit then logs the
+attempt with its file names. Readers trust only logged attempts, so a stop at any point
+leaves files that nothing reads - never a file counted twice or skipped.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from buzzboard.functions.dates import segment_time, strict_day
-from buzzboard.operators.counting import count_topics, daily_mentions, explode_mentions, with_strict_day
-from buzzboard.operators.ranking import leaderboards
+from buzzboard.functions.dates import segment_time
+from buzzboard.operators.counting import daily_mentions
+from buzzboard.operators.ranking import global_positions, leaderboards
 from buzzboard.sources.boards import BOARD_SCHEMA
-from buzzboard.sources.sinks import read_if_exists
+from buzzboard.sources.sinks import read_if_exists, shared_dir
 from buzzboard.streaming.boards import overwrite_partitions
 
 log = logging.getLogger(__name__)
 
-_COMMIT_SCHEMA = (
-    "unit BIGINT, attempt STRING, first_segment STRING, last_segment STRING, files BIGINT"
-)
 
+class JsonLog:
+    """An append-only log. Every append is a folder of its own holding one part file.
 
-class CommitLog:
-    """Append-only log of committed units: one small JSON file per unit."""
+    A part file appears complete or not at all, and a stop before that leaves a folder
+    that readers see as empty and no later append uses.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, schema: str):
         self.path = path.rstrip("/")
+        self.schema = schema
 
     def entries(self, spark: SparkSession) -> DataFrame:
         if read_if_exists(spark, self.path, "text") is None:
-            return spark.createDataFrame([], _COMMIT_SCHEMA)
-        return (
-            spark.read.schema(_COMMIT_SCHEMA).option("recursiveFileLookup", "true").json(self.path)
-        )
-
-    def last(self, spark: SparkSession):
-        """The last committed unit as a Row, or None."""
-        entries = self.entries(spark)
-        newest = entries.agg(F.max_by(F.struct(*entries.columns), "unit").alias("e")).first()
-        return newest.e if newest is not None and newest.e is not None else None
-
-    def commit(self, spark: SparkSession, units: list[tuple[int, str, str, str, int]]) -> None:
-        """Commit units ``(unit, attempt, first_segment, last_segment, files)`` at once.
-
-        The rows land in a folder named after the first unit; a folder either holds
-        its complete part file or is absent from the listing readers see.
-        """
-        rows = spark.createDataFrame(units, _COMMIT_SCHEMA)
-        rows.coalesce(1).write.mode("errorifexists").json(f"{self.path}/unit-{units[0][0]:08d}")
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).option("recursiveFileLookup", "true").json(self.path)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.coalesce(1).write.json(f"{self.path}/{uuid.uuid4().hex}")
 
 
-def segment_units(records: DataFrame, after: str | None, files_per_unit: int) -> list[list[str]]:
-    """Segment names after ``after``, in name order, cut into units of ``files_per_unit``.
+class FileCounts:
+    """Partial ``day, topic, count`` rows of processed segment files.
 
-    Only the distinct file names reach the driver - the same listing any file-based
-    job makes - never the records.
+    ``<root>/counts`` is partitioned by day and attempt, ``<root>/commits`` names the files
+    of every finished attempt.
     """
-    names = records.select("segment").distinct()
-    if after is not None:
-        names = names.where(F.col("segment") > after)
-    ordered = sorted(r.segment for r in names.collect())
-    return [ordered[i : i + files_per_unit] for i in range(0, len(ordered), files_per_unit)]
+
+    def __init__(self, root: str):
+        self.counts_path = f"{root.rstrip('/')}/counts"
+        self.commits = JsonLog(f"{root.rstrip('/')}/commits", "segment STRING, attempt STRING")
+
+    def pending(self, records: DataFrame) -> DataFrame:
+        """Names of the files in ``records`` that no commit names."""
+        done = self.commits.entries(records.sparkSession).select("segment")
+        return records.select("segment").distinct().join(done, "segment", "left_anti")
+
+    def write(self, records: DataFrame, files: DataFrame) -> str:
+        """Count the records of ``files`` under a new attempt id, which is returned.
+
+        The range of the names reaches the scan, which then skips files outside it.
+        """
+        first, last = files.agg(F.min("segment"), F.max("segment")).first()
+        chosen = records.where(F.col("segment").between(first, last)).join(files, "segment", "left_semi")
+        attempt = uuid.uuid4().hex
+        counts = daily_mentions(chosen).withColumn("attempt", F.lit(attempt))
+        counts.write.mode("append").partitionBy("day", "attempt").parquet(self.counts_path)
+        return attempt
+
+    def commit(self, files: DataFrame, attempt: str) -> None:
+        self.commits.append(files.select("segment", F.lit(attempt).alias("attempt")))
+
+    def read(self, spark: SparkSession, attempt: str | None = None) -> DataFrame:
+        """Counts of committed attempts, and of ``attempt`` before its commit."""
+        table = read_if_exists(spark, self.counts_path)
+        if table is None:
+            return spark.createDataFrame([], "topic STRING, count BIGINT, day DATE, attempt STRING")
+        valid = self.commits.entries(spark).select("attempt").distinct()
+        if attempt is not None:
+            valid = valid.union(spark.createDataFrame([(attempt,)], "attempt STRING"))
+        return table.withColumn("day", F.col("day").cast("date")).join(valid, "attempt", "left_semi")
+
+
+def _boards(counts: DataFrame, k: int) -> DataFrame:
+    totals = counts.groupBy("day", "topic").agg(F.sum("count").cast("bigint").alias("count"))
+    return leaderboards(totals, k, "keep").withColumnRenamed("day", "date").select("date", "result")
 
 
 class RestartableDailyBoards:
     """The daily mention leaderboard job, resumable after a stop at any point.
 
-    Segment files are taken in name order and cut into units of ``files_per_unit``.
-    Layout under ``root``: ``counts/attempt=<id>`` (partial counts of one attempt at one
-    unit), ``commits`` (the log, naming the attempt that committed each unit) and
-    ``output/unit-<n>`` (leaderboards published at the end of a run).
-
-    One scan computes the partial counts of up to ``units_per_pass`` units, each under
-    a fresh attempt id, and one log file then commits those units together. Only
-    attempts named in the log are ever read, so whatever a stop interrupts - a scan, a
-    write, a commit - the next run resumes after the last committed unit and nothing
-    is counted twice or skipped.
+    Pending segment files are taken in name order, ``files_per_unit`` to a unit and up to
+    ``units_per_pass`` units to a scan, which is committed as a whole. Boards are
+    published under ``<root>/output`` when a run ends; a log written after them names the
+    folder and the number of files it covers.
     """
 
     def __init__(
         self, root: str, k: int = 10, files_per_unit: int = 500, units_per_pass: int = 8
     ):
         self.root = root.rstrip("/")
-        self.counts_path = f"{self.root}/counts"
-        self.log = CommitLog(f"{self.root}/commits")
+        self.counts = FileCounts(self.root)
+        self.versions = JsonLog(f"{self.root}/versions", "files BIGINT, path STRING")
         self.k = k
         self.files_per_unit = files_per_unit
         self.units_per_pass = units_per_pass
 
     def run(self, records: DataFrame, max_units: int | None = None) -> int:
-        """Process pending units in order; stop after ``max_units``. Returns units done."""
-        spark = records.sparkSession
-        last = self.log.last(spark)
-        unit = (last.unit + 1) if last else 0
-        pending = segment_units(records, last.last_segment if last else None, self.files_per_unit)
+        """Process pending files in order; stop after ``max_units``. Returns units done."""
+        unit = F.floor((F.col("position") - 1) / self.files_per_unit)
+        files = global_positions(self.counts.pending(records), [F.col("segment")]).withColumn("unit", unit)
+        last = files.agg(F.max("unit")).first()[0]
+        units = 0 if last is None else last + 1
         if max_units is not None:
-            pending = pending[:max_units]
-        done = 0
-        for start in range(0, len(pending), self.units_per_pass):
-            group = pending[start : start + self.units_per_pass]
-            attempts = self.write_units(records, group)
-            entries = [
-                (unit + i, attempt, names[0], names[-1], len(names))
-                for i, (names, attempt) in enumerate(zip(group, attempts))
-            ]
-            self.log.commit(spark, entries)
-            unit += len(group)
-            done += len(group)
-        if done:
-            self.publish(spark)
-        return done
-
-    def write_units(self, records: DataFrame, units: list[list[str]]) -> list[str]:
-        """One scan writing each unit's partial counts under a new attempt id."""
-        attempts = [uuid.uuid4().hex for _ in units]
-        tag = F.lit(None).cast("string")
-        for names, attempt in reversed(list(zip(units, attempts))):
-            tag = F.when(F.col("segment").between(names[0], names[-1]), F.lit(attempt)).otherwise(tag)
-        chosen = records.select("date", "all_names", tag.alias("attempt")).where(
-            F.col("attempt").isNotNull()
-        )
-        counts = count_topics(explode_mentions(with_strict_day(chosen), ["attempt", "day"]), ["attempt", "day"])
-        counts.write.mode("append").partitionBy("attempt").parquet(self.counts_path)
-        return attempts
-
-    def write_unit(self, records: DataFrame, names: list[str]) -> str:
-        """Write the partial counts of the files ``names`` under a new attempt id."""
-        return self.write_units(records, [names])[0]
-
-    def committed_counts(self, spark: SparkSession) -> DataFrame | None:
-        """Partial counts of committed attempts only."""
-        attempts = self.log.entries(spark).select("attempt")
-        table = read_if_exists(spark, self.counts_path)
-        if table is None:
-            return None
-        return table.join(attempts, "attempt", "left_semi")
+            units = min(units, max_units)
+        for start in range(0, units, self.units_per_pass):
+            end = min(start + self.units_per_pass, units)
+            group = files.where(F.col("unit").between(start, end - 1)).select("segment")
+            self.counts.commit(group, self.counts.write(records, group))
+        self.publish(records.sparkSession)
+        return units
 
     def result(self, spark: SparkSession) -> DataFrame:
-        """Leaderboards over every committed unit."""
-        counts = self.committed_counts(spark)
-        if counts is None:
-            return spark.createDataFrame([], f"date DATE, result {BOARD_SCHEMA.simpleString()}")
-        totals = counts.groupBy("day", "topic").agg(F.sum("count").cast("bigint").alias("count"))
-        return leaderboards(totals, self.k, "keep").select(
-            F.col("day").cast("date").alias("date"), "result"
-        )
-
-    def publish(self, spark: SparkSession) -> str:
-        """Write the current leaderboards as the output version of the last unit."""
-        last = self.log.last(spark)
-        path = f"{self.root}/output/unit-{last.unit:08d}"
-        self.result(spark).write.mode("overwrite").parquet(path)
-        return path
+        """Leaderboards over every committed file."""
+        return _boards(self.counts.read(spark), self.k)
+
+    def _version(self, spark: SparkSession) -> tuple[int, str | None]:
+        """How many files are committed, and the folder with boards over just these, if finished."""
+        files = self.counts.commits.entries(spark).count()
+        found = self.versions.entries(spark).where(F.col("files") == files).agg(F.max("path")).first()[0]
+        return files, found
+
+    def publish(self, spark: SparkSession) -> None:
+        """Write the boards over all committed files unless that version is finished already."""
+        files, found = self._version(spark)
+        if found is None:
+            path = f"{self.root}/output/{uuid.uuid4().hex}"
+            self.result(spark).write.parquet(path)
+            self.versions.append(spark.createDataFrame([(files, path)], self.versions.schema))
 
     def published(self, spark: SparkSession) -> DataFrame:
-        """The output version of the last committed unit, computed if not yet written."""
-        last = self.log.last(spark)
-        if last is not None:
-            version = read_if_exists(spark, f"{self.root}/output/unit-{last.unit:08d}")
-            if version is not None:
-                return version.select("date", "result")
-        return self.result(spark)
+        """The finished version over all committed files, computed if there is none."""
+        _, found = self._version(spark)
+        schema = f"date DATE, result {BOARD_SCHEMA.simpleString()}"
+        return self.result(spark) if found is None else spark.read.schema(schema).parquet(found)
 
 
 class IncrementalDailyBoards:
     """Keep a day-partitioned leaderboard table current as new segment files arrive.
 
-    Each run finds the segment files newer than the newest one the last run recorded,
-    finds the days their records touch, recomputes those days over all records of the
-    day (late records included), replaces just those day partitions, and records the
-    newest processed segment time.
+    Each run counts the files that no earlier run processed, adds up the stored counts of
+    the days they touch, replaces those days' boards, and then commits the files. The
+    records of earlier files are never read again. A run stopped before its commit is
+    repeated with the same result.
     """
 
     def __init__(self, root: str, k: int = 10):
         self.root = root.rstrip("/")
+        self.counts = FileCounts(self.root)
         self.boards_path = f"{self.root}/boards"
-        self.runs_path = f"{self.root}/runs"
         self.k = k
 
-    def runs(self, spark: SparkSession) -> DataFrame | None:
-        if read_if_exists(spark, self.runs_path, "text") is None:
-            return None
-        return (
-            spark.read.schema("run BIGINT, newest_segment_time STRING")
-            .option("recursiveFileLookup", "true")
-            .json(self.runs_path)
-        )
-
-    def last_segment_time(self, spark: SparkSession):
-        runs = self.runs(spark)
-        if runs is None:
-            return None
-        return runs.agg(F.max("newest_segment_time")).first()[0]
-
     def run(self, records: DataFrame, until: str | None = None) -> None:
-        """Process segment files newer than the last run and at or before ``until``.
+        """Process the new segment files, up to the segment time ``until`` if given.
 
-        ``until`` is a segment time ``yyyy-MM-dd HH:mm:ss``; None takes every file.
+        ``until`` is a text ``yyyy-MM-dd HH:mm:ss``.
         """
         spark = records.sparkSession
-        seg_time = F.date_format(segment_time("segment"), "yyyy-MM-dd HH:mm:ss")
-        visible = records.withColumn("_seg_time", seg_time)
         if until is not None:
-            visible = visible.where(F.col("_seg_time") <= until)
-        last = self.last_segment_time(spark)
-        new = visible if last is None else visible.where(F.col("_seg_time") > last)
-        # One pass over the new files: the days they touch (bounded by the calendar) and
-        # the newest segment time among them.
-        touched = (
-            new.select(strict_day("date").alias("day"), "_seg_time")
-            .groupBy("day")
-            .agg(F.max("_seg_time").alias("newest"))
-            .collect()
-        )
-        newest = max((r.newest for r in touched), default=None)
-        days = [r.day for r in touched if r.day is not None]
-        dated = visible.where(strict_day("date").isin(days))
-        boards = leaderboards(daily_mentions(dated), self.k, "keep")
-        overwrite_partitions(boards.withColumnRenamed("day", "date"), self.boards_path, ["date"])
-        if newest is not None:
-            runs = self.runs(spark)
-            run_no = 0 if runs is None else runs.count()
-            spark.createDataFrame(
-                [(run_no, newest)], "run BIGINT, newest_segment_time STRING"
-            ).coalesce(1).write.mode("errorifexists").json(f"{self.runs_path}/run-{run_no:08d}")
-        log.info("refreshed boards up to segment time %s", json.dumps(newest))
+            records = records.where(segment_time("segment") <= F.lit(until).cast("timestamp_ntz"))
+        shared_dir(spark)
+        files = self.counts.pending(records).checkpoint()
+        if files.isEmpty():
+            return
+        attempt = self.counts.write(records, files)
+        counts = self.counts.read(spark, attempt)
+        # The touched days are bounded by the calendar; as values they prune day folders.
+        days = [r.day for r in counts.where(F.col("attempt") == attempt).select("day").distinct().collect()]
+        boards = _boards(counts.where(F.col("day").isin(days)), self.k)
+        overwrite_partitions(boards, self.boards_path, ["date"])
+        self.counts.commit(files, attempt)
+        log.info("refreshed %d days", len(days))
 
     def boards(self, spark: SparkSession) -> DataFrame:
         table = read_if_exists(spark, self.boards_path)

@@ -148,6 +148,7 @@ class ClosingBoards:
         self.close_after_hours = close_after_hours
         self.progress_path = f"{self.root}/progress"
         self.dropped_path = f"{self.root}/dropped"
+        self.closed_path = f"{self.root}/closed"
 
     def closes_at(self, day: F.Column) -> F.Column:
         return day.cast("timestamp_ntz") + F.make_dt_interval(
@@ -172,13 +173,9 @@ class ClosingBoards:
         too_late = F.coalesce(F.col("seg_time") > self.closes_at(F.col("day")), F.lit(False))
         # A day already emitted stays as emitted: rows reaching it from a file delivered
         # out of order are dropped too, and counted.
-        closed = self.emitted_days(spark)
-        if closed is not None:
-            rows = rows.join(
-                closed.withColumn("closed", F.lit(True)), "day", "left"
-            ).withColumn("closed", F.coalesce("closed", F.lit(False)))
-        else:
-            rows = rows.withColumn("closed", F.lit(False))
+        # Days that this very batch closed before a replay are still open to it.
+        closed = self.closed_days(spark, batch_id).withColumn("closed", F.lit(True))
+        rows = rows.join(closed, "day", "left").withColumn("closed", F.coalesce("closed", F.lit(False)))
         reason = F.when(too_late, "late").when(F.col("closed"), "closed")
         rows = rows.withColumn("reason", reason)
         dropped = (
@@ -194,42 +191,42 @@ class ClosingBoards:
             "batch", F.lit(batch_id).cast("bigint")
         )
         overwrite_partitions(progress, self.progress_path, ["batch"])
-        self.close_days(spark)
+        self.close_days(spark, batch_id)
 
-    def emitted_days(self, spark: SparkSession) -> DataFrame | None:
-        emitted = read_if_exists(spark, self.table.boards_path)
-        if emitted is None:
-            return None
-        return emitted.select(F.col("date").cast("date").alias("day")).distinct()
+    def closed_days(self, spark: SparkSession, before: int) -> DataFrame:
+        """Days that batches earlier than ``before`` closed."""
+        closed = read_if_exists(spark, self.closed_path)
+        if closed is None:
+            return spark.createDataFrame([], "day DATE")
+        return closed.where(F.col("batch") < before).select("day").distinct()
 
-    def open_days(self, spark: SparkSession) -> DataFrame | None:
+    def open_days(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         counts = self.table.counts(spark)
         if counts is None:
             return None
-        days = counts.select("day").distinct()
-        emitted = self.emitted_days(spark)
-        if emitted is not None:
-            days = days.join(emitted, "day", "left_anti")
-        return days
+        return counts.select("day").distinct().join(self.closed_days(spark, batch_id), "day", "left_anti")
 
-    def close_days(self, spark: SparkSession) -> None:
+    def close_days(self, spark: SparkSession, batch_id: int) -> None:
         """Emit boards for open days whose closing time the stream has passed."""
-        days = self.open_days(spark)
+        days = self.open_days(spark, batch_id)
         if days is None:
             return
-        # The progress is a single value: the greatest segment time seen so far.
-        progress = spark.read.parquet(self.progress_path).agg(F.max("seg_time")).first()[0]
-        if progress is None:
-            return
-        closing = days.where(self.closes_at(F.col("day")) < F.lit(progress))
-        if not closing.isEmpty():
-            self.table.refresh(spark, closing)
+        # One row: the greatest segment time seen so far.
+        progress = spark.read.parquet(self.progress_path).agg(F.max("seg_time").alias("progress"))
+        passed = self.closes_at(F.col("day")) < F.col("progress")
+        self._emit(spark, days.join(F.broadcast(progress), passed, "left_semi"), batch_id)
+
+    def _emit(self, spark: SparkSession, days: DataFrame, batch_id: int) -> None:
+        closing = days.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        self.table.refresh(spark, days)
+        overwrite_partitions(closing, self.closed_path, ["batch"])
 
     def close_all(self, spark: SparkSession) -> None:
         """The feed has ended: emit every day still open."""
-        days = self.open_days(spark)
-        if days is not None:
-            self.table.refresh(spark, days)
+        progress = read_if_exists(spark, self.progress_path)
+        if progress is not None:
+            after = progress.agg(F.max("batch")).first()[0] + 1
+            self._emit(spark, self.open_days(spark, after), after)
 
     def dropped(self, spark: SparkSession) -> DataFrame | None:
         """Records dropped per day, reason (``late`` or ``closed``) and batch."""
@@ -255,38 +252,33 @@ def late_aware_boards_stream(
 
 
 class SegmentIngest:
-    """Typed feed table fed from arriving line files, each segment file ingested once.
+    """Typed feed table fed from arriving line files, each line ingested once.
 
-    ``<root>/feed`` holds typed rows partitioned by batch; ``<root>/segments`` records
-    which segment names each batch ingested. A batch skips segments that an earlier
-    batch ingested (a redelivered file) and keeps one copy of each line within itself.
-    Both tables are written under the batch's own partition, data first, so a replayed
-    batch rewrites exactly the same rows.
+    ``<root>/feed`` holds typed rows partitioned by batch. A batch skips lines, known by
+    segment and line number, that an earlier batch ingested, and keeps one copy of each
+    within itself; so a redelivered file adds nothing, and a file that first came cut short
+    adds its missing lines. A replayed batch rewrites exactly the same rows.
     """
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.feed_path = f"{self.root}/feed"
-        self.segments_path = f"{self.root}/segments"
 
     def on_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         typed = scan_typed(batch).select(
             "segment", "line_no", "gkg_record_id", "date", "all_names"
         )
-        seen = read_if_exists(spark, self.segments_path)
-        if seen is not None:
-            earlier = seen.where(F.col("batch") < batch_id).select("segment")
-            typed = typed.join(earlier, "segment", "left_anti")
+        feed = read_if_exists(spark, self.feed_path)
+        if feed is not None:
+            # The range of the batch's file names lets the scan skip most earlier files.
+            first, last = batch.agg(F.min("segment"), F.max("segment")).first()
+            earlier = feed.where((F.col("batch") < batch_id) & F.col("segment").between(first, last))
+            typed = typed.join(earlier.select("segment", "line_no"), ["segment", "line_no"], "left_anti")
         fresh = typed.dropDuplicates(["segment", "line_no"]).withColumn(
             "batch", F.lit(batch_id).cast("bigint")
         )
         overwrite_partitions(fresh, self.feed_path, ["batch"])
-        feed = read_if_exists(spark, self.feed_path)
-        if feed is None:
-            return
-        ingested = feed.where(F.col("batch") == batch_id).select("segment", "batch").distinct()
-        overwrite_partitions(ingested, self.segments_path, ["batch"])
 
     def table(self, spark: SparkSession) -> DataFrame:
         feed = read_if_exists(spark, self.feed_path)

@@ -19,3 +19,10 @@ def test_table_job_saves_its_result(spark, sf0001, scratch):
 def test_writing_job_writes_its_own_output(spark, sf0001, scratch):
     main(["daily_top_mentions", "--data", sf0001, "--output", f"{scratch}/boards", "--show", "1"])
     assert any(p.endswith(".json") for p in os.listdir(f"{scratch}/boards"))
+
+
+def test_pattern_selects_the_files_of_table_jobs(spark, sf0001, scratch):
+    main(["segment_manifest", "--data", sf0001, "--pattern", "201503*", "--output", f"{scratch}/files", "--show", "1"])
+    names = {r.segment for r in spark.read.parquet(f"{scratch}/files").collect()}
+    every = spark.read.parquet(f"{sf0001}/feed_records.parquet").select("segment").distinct().collect()
+    assert names == {r.segment for r in every if r.segment.startswith("201503")} and len(names) < len(every)

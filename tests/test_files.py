@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tests.helpers import spark_rows
 from buzzboard.operators.counting import line_records
 from buzzboard.plans.boards import timeline_feed_json
 from buzzboard.sources import boards as board_io
@@ -284,3 +285,54 @@ def test_segment_selection_agrees_with_glob_rules(spark, pattern):
     got = sorted(r.segment for r in df.where(segment_matches(pattern)).collect())
     regex = re.compile(glob_to_regex(pattern + ".gkg.csv"))
     assert got == sorted(n for n in names if regex.match(n))
+
+
+def test_prefix_and_ending_of_a_pattern_do_not_overlap(spark):
+    from buzzboard.sources.feed import segment_matches
+
+    names = ["20150301000000.gkg.csv", "20150301000000.translation.gkg.csv"]
+    df = spark.createDataFrame([(n,) for n in names], "segment string")
+    assert [r.segment for r in df.where(segment_matches("20150301000000.*")).collect()] == names[1:]
+
+
+def test_lines_that_are_not_one_json_value_give_no_board(spark):
+    board = '{"date":"2015-03-01","result":[{"topic":"a","count":1}]}'
+    bodies = [board, board + board, board + " tail", f"{board},{board}", "", f" [{board},{board}] "]
+    df = spark.createDataFrame([("f", i, b) for i, b in enumerate(bodies)], "file string, line_no long, body string")
+    found = board_io.saved_boards(df.withColumn("written_at", F.current_timestamp())).collect()
+    assert sorted((r.line_no, r.item) for r in found) == [(0, 1), (5, 1), (5, 2)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_records_without_names_have_no_pieces(spark, scratch, ansi):
+    from buzzboard.plans.approximate import approx_record_size_quantiles
+    from buzzboard.plans.counts import daily_feed_volume, record_topic_sets
+
+    columns = "gkg_record_id string, segment string, date string, all_names string"
+    rows = [("a", "s", "20150301000000", None), ("b", "s", "20150301000000", "x,1;y,2")]
+    spark.createDataFrame(rows, columns).write.parquet(f"{scratch}/feed_records.parquet")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        assert sorted(r.pieces for r in record_topic_sets(spark, scratch).collect()) == [0, 2]
+        assert daily_feed_volume(spark, scratch).first().pieces == 2
+        assert approx_record_size_quantiles(spark, scratch).first().p50 == 0
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_upsert_into_its_own_output_changes_nothing(spark, sf0001, scratch):
+    from buzzboard.plans.boards import board_upsert
+
+    first = spark_rows(board_upsert(spark, sf0001, f"{scratch}/table"))
+    assert spark_rows(board_upsert(spark, sf0001, f"{scratch}/table")) == first
+
+
+def test_zoomed_timeline_shows_only_chosen_days(spark, sf0001):
+    from buzzboard.plans.boards import timeline_zoom, topic_timeline
+
+    every = {r.date: r for r in topic_timeline(spark, sf0001).collect()}
+    found = timeline_zoom(spark, sf0001, "2015-02-27", "2015-03-06", 3).collect()
+    assert sorted(str(r.date) for r in found) == ["2015-02-27", "2015-03-02", "2015-03-05"]
+    assert all(r == every[r.date] for r in found if r.date in every)
+    assert timeline_zoom(spark, sf0001, "2015-03-02", "2015-03-01").count() == 0

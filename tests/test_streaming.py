@@ -1,5 +1,7 @@
 """Streaming, restartable and incremental runs give the batch job's result."""
 
+from pyspark.sql import functions as F
+import pytest
 import os
 
 import pyarrow as pa
@@ -111,7 +113,7 @@ def test_restartable_run_resumes_without_double_counting(spark, scratch):
     partial = records.where("segment <= '20150218120000.translation.gkg.csv'")
     assert spark_rows(job.published(spark)) == spark_rows(mention_boards(partial))
     # An attempt cut short before its commit leaves files that are never read.
-    job.write_unit(records, ["20150219000000.gkg.csv", "20150223120000.gkg.csv"])
+    job.counts.write(records, records.where("segment >= '20150219'").select("segment").distinct())
     assert job.run(records) == 2
     assert spark_rows(job.result(spark)) == spark_rows(mention_boards(records))
     assert spark_rows(job.published(spark)) == spark_rows(mention_boards(records))
@@ -163,3 +165,61 @@ def test_streams_survive_batches_without_valid_rows(spark, scratch):
     query, ingest = feed_stream.segment_ingest_stream(spark, lines, f"{scratch}/ing", f"{scratch}/ck2")
     query.awaitTermination()
     assert ingest.table(spark).count() == 0
+
+
+def test_late_files_count_in_restartable_and_incremental_runs(spark, scratch):
+    """A translated twin and an older file arrive one run after the newest file."""
+    records = records_frame(spark)
+    late = F.col("segment").contains("translation") | (F.col("segment") < "20150218120000")
+    assert 0 < records.where(late).count() < records.count()
+    restartable = RestartableDailyBoards(f"{scratch}/run")
+    incremental = IncrementalDailyBoards(f"{scratch}/inc")
+    for job in (restartable, incremental):
+        job.run(records.where(~late))
+        job.run(records)
+    assert spark_rows(restartable.published(spark)) == spark_rows(mention_boards(records))
+    assert spark_rows(incremental.boards(spark)) == spark_rows(mention_boards(records))
+
+
+def test_stops_inside_a_commit_or_publish_are_repaired(spark, scratch):
+    records = records_frame(spark)
+    job = RestartableDailyBoards(f"{scratch}/run", files_per_unit=2, units_per_pass=1)
+    job.run(records, max_units=1)
+    for unfinished in ("commits/half", "versions/half", "output/half"):
+        os.makedirs(f"{scratch}/run/{unfinished}/_temporary/0")
+    # Boards of a version whose log entry was never written are not shown.
+    mention_boards(records).limit(1).write.parquet(f"{scratch}/run/output/unlogged")
+    assert job.run(records) == 2
+    assert spark_rows(job.published(spark)) == spark_rows(mention_boards(records))
+
+
+def test_cut_short_delivery_is_completed(spark, scratch):
+    whole = [("A.gkg.csv", n, "\t".join([f"id{n}", "20150218000000"] + [""] * 25)) for n in range(1, 6)]
+    frame = lambda rows: spark.createDataFrame(rows, "segment string, line_no long, line string")
+    ingest = feed_stream.SegmentIngest(f"{scratch}/out")
+    for batch, rows in enumerate([whole[:2], whole, whole[1:]]):
+        ingest.on_batch(frame(rows), batch)
+        ingest.on_batch(frame(rows), batch)
+    assert sorted(r.line_no for r in ingest.table(spark).collect()) == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Tokyo"])
+def test_days_close_alike_in_every_zone_and_replays_drop_nothing(spark, scratch, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        row = lambda segment, day: (f"{segment}.gkg.csv", f"{day}120000", "Alpha,1")
+        batches = [
+            [row("20150218120000", "20150218")],
+            [row("20150220233000", "20150218"), row("20150220233000", "20150220")],
+            [row("20150221001500", "20150218"), row("20150221001500", "20150221")],
+            [row("20150221003000", "20150221")],
+        ]
+        boards = feed_stream.ClosingBoards(f"{scratch}/out")
+        for number, rows in enumerate(batches):
+            for _ in range(2):
+                boards.on_batch(spark.createDataFrame(rows, "segment string, date string, all_names string"), number)
+        assert [(str(r.date), r.result[0]["count"]) for r in boards.boards(spark).collect()] == [("2015-02-18", 2)]
+        assert [(str(r.day), r.reason, r.records) for r in boards.dropped(spark).collect()] == [("2015-02-18", "late", 1)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
