@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 import re
 import struct
+import sys
 import zlib
 from collections.abc import Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
 CHUNK = re.compile(rf"[ \n]*[^ \n{LATIN}]*[{LATIN}]*")
 #: Other white space next to a space or newline; such texts, and those with added tokens, are tokenized in one piece.
 MIXED_SPACE = re.compile(r"[^\S \n][ \n]")
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 1_000_000
 
 
 class ChunkTokenizer:
@@ -56,6 +58,14 @@ class ChunkTokenizer:
         return b"".join(map(known.__getitem__, chunks))
 
 
+def process_tokenizer(path: str) -> ChunkTokenizer:
+    """This process's tokenizer: Spark's Python workers outlive a task, and later tasks find its chunks known."""
+    kept = vars(sys.modules.setdefault("buzzboard_tokenizers", ModuleType("buzzboard_tokenizers")))
+    if path not in kept:
+        kept[path] = ChunkTokenizer(path)
+    return kept[path]
+
+
 def pieces_of(length: int, most: int) -> Iterator[tuple[int, int]]:
     """Start and length of each piece of a document; only the first may be shorter than ``most``."""
     start, end = 0, length % most or min(length, most)
@@ -75,7 +85,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, most: int = SEQUENCE_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, end = ChunkTokenizer(tokenizer_path), np.asarray([end_id], "<u4").tobytes()
+        encode, end = process_tokenizer(tokenizer_path), np.asarray([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column("text").to_pylist()):
