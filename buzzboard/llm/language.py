@@ -35,14 +35,38 @@ def grams(word: str, size: int) -> list[str]:
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
 
 
+class WordRows(dict):
+    """Row of each word in ``logs``; a word that is not known gets one from its n-grams when it is first seen."""
+
+    def __init__(self, words: dict[str, int], logs: np.ndarray, grams: dict[str, int], gram_logs: np.ndarray):
+        super().__init__(words)
+        self.grams, self.gram_logs = grams, gram_logs
+        self.logs = np.concatenate([logs, np.zeros((CACHED_WORDS, logs.shape[1]))])
+
+    def full(self) -> bool:
+        return len(self) >= len(self.logs) - CACHED_WORDS // 2
+
+    def __missing__(self, word: str) -> int:
+        """The mean log frequency of the longest known n-grams; zero for a word without any."""
+        row = len(self)
+        if row == len(self.logs):
+            self.logs = np.concatenate([self.logs, np.zeros_like(self.logs)])
+        for size in range(LONGEST_GRAM, 0, -1):
+            known = [self.grams[g] for g in grams(word, size) if g in self.grams]
+            if known:
+                self.logs[row] = self.gram_logs.take(known, axis=0).sum(axis=0) / len(known)
+                break
+        self[word] = row
+        return row
+
+
 class LanguageModel:
     """Log frequencies of words and n-grams, one row for each and one column for each language."""
 
     def __init__(self, languages: list[str], counts: list[tuple[str, str, int]], gram_counts: list[tuple[str, str, int]]):
         self.languages = sorted(languages)
-        self.words, self.word_logs = self.table(counts)
-        self.grams, self.gram_logs = self.table(gram_counts)
-        self.unseen: dict[str, np.ndarray] = {}
+        self.tables = [*self.table(counts), *self.table(gram_counts)]
+        self.rows: WordRows | None = None
 
     def table(self, counts: list[tuple[str, str, int]]) -> tuple[dict[str, int], np.ndarray]:
         column = {x: k for k, x in enumerate(self.languages)}
@@ -52,32 +76,15 @@ class LanguageModel:
             times[rows[text], column[language]] += n
         return rows, np.log(times / times.sum(axis=0, keepdims=True)) if rows else times
 
-    def unseen_word(self, word: str) -> np.ndarray:
-        """Mean log frequency of the longest known n-grams; zero for a word without any."""
-        if word not in self.unseen:
-            if len(self.unseen) > CACHED_WORDS:
-                self.unseen.clear()
-            self.unseen[word] = np.zeros(len(self.languages))
-            for size in range(LONGEST_GRAM, 0, -1):
-                known = [self.grams[g] for g in grams(word, size) if g in self.grams]
-                if known:
-                    self.unseen[word] = self.gram_logs[known].mean(axis=0)
-                    break
-        return self.unseen[word]
-
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and its probability; ``und`` and 0 for a text without letters or a model without languages."""
         words = Counter(LETTERS.findall((text or "").lower()))
         if not self.languages or not any(c.isalpha() for word in words for c in word):
             return UNKNOWN, 0.0
-        known = [(self.words[w], n) for w, n in words.items() if w in self.words]
-        logs = np.zeros(len(self.languages))
-        if known:
-            at, times = np.array(known).T
-            logs += times @ self.word_logs[at]
-        for word, n in words.items():
-            if word not in self.words:
-                logs += n * self.unseen_word(word)
+        if self.rows is None or self.rows.full():
+            self.rows = WordRows(*self.tables)
+        at = [self.rows[word] for word in words]
+        logs = np.fromiter(words.values(), "f8", len(words)) @ self.rows.logs.take(at, axis=0)
         chance = np.exp(logs - logs.max())
         best = int(chance.argmax())
         return self.languages[best], float(chance[best] / chance.sum())
