@@ -23,7 +23,7 @@ from buzzboard.llm.features import BUCKETS, word_presence
 from buzzboard.llm.linear import SparseRows, evidence, fit_logistic, sigmoid
 from buzzboard.llm.training import featured, training_rows
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 12_000
 MOST_VOTERS = 512
 MIN_FIRES = 3
 MIN_LIFT = 5.0
