@@ -24,6 +24,8 @@ from buzzboard.plans import (
     leaderboards,
     runs,
     sources_view,
+    spellings,
+    stories,
     tables,
 )
 
@@ -94,6 +96,14 @@ JOBS = {
     "incremental_daily_refresh": runs.incremental_daily_refresh,
     "daily_top_sources": sources_view.daily_top_sources,
     "topic_source_spread": sources_view.topic_source_spread,
+    "monthly_leaderboard_runs": leaderboards.monthly_leaderboard_runs,
+    "board_rerun_changes": boards.board_rerun_changes,
+    "missing_segment_report": feed_checks.missing_segment_report,
+    "daily_topic_tone": stories.daily_topic_tone,
+    "leaderboard_articles": stories.leaderboard_articles,
+    "topic_comentions": stories.topic_comentions,
+    "rising_topics": stories.rising_topics,
+    "topic_spelling_map": spellings.topic_spelling_map,
 }
 
 

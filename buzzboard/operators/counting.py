@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from buzzboard.functions.dates import sliced_day, strict_day
 from buzzboard.functions.names import name_pieces, record_topic_set, topic_of
-from buzzboard.sources.feed import DATE_FIELD, NAMES_FIELD, line_fields
+from buzzboard.sources.feed import DATE_FIELD, NAMES_FIELD, field_text
 
 
 def with_strict_day(records: DataFrame, date_col: str = "date", out: str = "day") -> DataFrame:
@@ -36,8 +36,9 @@ def explode_mentions(
     lambda over the array.
     """
     keys = keys if keys is not None else ["day"]
-    pieces = records.select(*keys, F.explode(name_pieces(names_col)).alias("_piece"))
-    return pieces.select(*keys, topic_of("_piece").alias("topic"))
+    # A plain explode makes the optimizer add a filter that splits every record once more.
+    pieces = records.select(*keys, F.explode_outer(name_pieces(names_col)).alias("_piece"))
+    return pieces.where(F.col("_piece").isNotNull()).select(*keys, topic_of("_piece").alias("topic"))
 
 
 def explode_record_topics(
@@ -45,7 +46,8 @@ def explode_record_topics(
 ) -> DataFrame:
     """One row per distinct non-empty topic of each record."""
     keys = keys if keys is not None else ["day"]
-    return records.select(*keys, F.explode(record_topic_set(names_col)).alias("topic"))
+    topics = records.select(*keys, F.explode_outer(record_topic_set(names_col)).alias("topic"))
+    return topics.where(F.col("topic").isNotNull())
 
 
 def count_topics(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -73,17 +75,15 @@ def daily_records(records: DataFrame, day: str = "strict") -> DataFrame:
     return count_topics(explode_record_topics(dated))
 
 
-def line_records(lines: DataFrame, min_fields: int = 24) -> DataFrame:
+def line_records(lines: DataFrame) -> DataFrame:
     """Raw lines as record-job rows: ``segment, [line_no,] date, all_names``.
 
-    Lines are split on every tab, empty fields kept, and lines with fewer than
-    ``min_fields`` fields are dropped. No other cleaning is applied. ``line_no`` comes
-    along when the input has it (raw files read as text do not).
+    Lines with fewer than 24 tab-separated fields, the last of which holds the names, are
+    dropped; no other cleaning is applied. Both fields are cut out of the line, which is never
+    split whole. ``line_no`` comes along when the input has it (raw files read as text do not).
     """
     keys = [c for c in ("segment", "line_no") if c in lines.columns]
-    split = lines.select(*keys, line_fields("line").alias("f"))
-    return split.where(F.size("f") >= min_fields).select(
-        *keys,
-        F.get(F.col("f"), DATE_FIELD).alias("date"),
-        F.get(F.col("f"), NAMES_FIELD).alias("all_names"),
+    long_enough = F.substring_index("line", "\t", NAMES_FIELD) != F.col("line")
+    return lines.where(long_enough).select(
+        *keys, field_text("line", DATE_FIELD).alias("date"), field_text("line", NAMES_FIELD).alias("all_names")
     )

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 CARDINALITY_RSD = 0.01
 # Rank accuracy of the quantile summary: relative rank error 1 / 10000.
 QUANTILE_ACCURACY = 10000
+# Values that a frequent-items sketch tracks: counts err by less than 0.1% of the group's rows.
+TRACKED_ITEMS = 3000
 
 
 def approx_distinct(rows: DataFrame, group: list[str], col: str, out: str) -> DataFrame:
@@ -35,3 +37,14 @@ def approx_quantiles(
     return summary.select(
         *group, *[F.get(F.col("_q"), i).cast("double").alias(n) for i, n in enumerate(names)]
     )
+
+
+def approx_frequent(rows: DataFrame, group: list[str], col: str, share: float) -> DataFrame:
+    """Values with about ``share`` of their group's rows or more: ``group..., col, count``."""
+    most = int(1 / share) + 1
+    sketches = rows.groupBy(*group).agg(
+        F.expr(f"approx_top_k({col}, {most}, {TRACKED_ITEMS})").alias("_top"), F.count(F.lit(1)).alias("_rows")
+    )
+    found = sketches.select(*group, "_rows", F.explode("_top").alias("_item"))
+    counts = found.select(*group, "_rows", F.col("_item.item").alias(col), F.col("_item.count").alias("count"))
+    return counts.where(F.col("count") >= F.lit(share) * F.col("_rows")).drop("_rows")

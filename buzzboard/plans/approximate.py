@@ -4,12 +4,10 @@
   sketch (about 1% relative error).
 * ``approx_record_size_quantiles`` - median and 90th percentile of names per record
   from a quantile summary (rank error 1e-4).
-* ``approx_daily_heavy_hitters`` / ``approx_daily_top_mentions`` - heavy topics and
-  the top ten with their counts. They are answered from the exact per-(day, topic)
-  counts: Spark's partial hash aggregation already bounds each task's memory and
-  ships one partial count per topic and partition, so the exact answer costs one
-  shuffle and has no error. The reported set uses the threshold 0.75% of the day's
-  pieces, the midpoint of the band the guarantees leave open.
+* ``approx_daily_heavy_hitters`` - topics with at least 0.75% of the day's pieces, the
+  midpoint of the band that the guarantees leave open, from a frequent-items sketch.
+* ``approx_daily_top_mentions`` - the day's first ten topics. A frequent-items sketch reports
+  nothing for a day without frequent topics, so these are ranked by exact counts.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from pyspark.sql import functions as F
 from buzzboard.functions.names import name_pieces, record_topic_set
 from buzzboard.operators.counting import count_topics, explode_mentions, with_strict_day
 from buzzboard.operators.ranking import top_k
-from buzzboard.operators.sketches import approx_distinct, approx_quantiles
+from buzzboard.operators.sketches import approx_distinct, approx_frequent, approx_quantiles
 from buzzboard.plans import tables
 
 HEAVY_SHARE = 0.0075
@@ -51,14 +49,10 @@ def approx_record_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_daily_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's topics holding at least 0.75% of the day's pieces, with their counts."""
-    counts = count_topics(explode_mentions(_dated(spark, data_dir)))
-    day_total = counts.groupBy("day").agg(F.sum("count").alias("n"))
-    return (
-        counts.join(day_total, "day")
-        .where(F.col("count") >= F.lit(HEAVY_SHARE) * F.col("n"))
-        .select(F.col("day").alias("date"), "topic", F.col("count").cast("double").alias("est_count"))
-    )
+    """Each day's topics holding at least 0.75% of the day's pieces, with estimated counts."""
+    mentions = explode_mentions(_dated(spark, data_dir))
+    frequent = approx_frequent(mentions, ["day"], "topic", HEAVY_SHARE)
+    return frequent.select(F.col("day").alias("date"), "topic", F.col("count").cast("double").alias("est_count"))
 
 
 def approx_daily_top_mentions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ compare them with fresh results and merge fresh results into the saved table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buzzboard.functions.names import sort_entries
@@ -192,6 +192,54 @@ def board_file_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def distinct_entries(ordered: str) -> Column:
+    """Of entries sorted by topic and count, the last of each topic: the one with its largest count."""
+    entries = F.col(ordered)
+
+    def last(e: Column, i: Column) -> Column:
+        return (i + 1 == F.array_size(entries)) | ~F.get(entries, i + 1)["topic"].eqNullSafe(e["topic"])
+
+    return F.filter(entries, last)
+
+
+def board_rerun_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each day's saved board changed from one result file to the next.
+
+    A file's board for a day is its last one. Files of a day are ordered by that board's
+    ``written_at``, then by name.
+    """
+    order = F.struct("written_at", "line_no", "item")
+    last = (
+        load_saved_boards(spark, data_dir)
+        .where(F.col("date").isNotNull())
+        .groupBy("date", "file")
+        .agg(F.max_by(F.struct("written_at", "result"), order).alias("b"))
+        .select("date", "file", "b.written_at", F.coalesce("b.result", F.array().cast(BOARD_SCHEMA)).alias("result"))
+        .select("date", "file", "written_at", F.array_sort("result").alias("ordered"))
+        .select("date", "file", "written_at", distinct_entries("ordered").alias("new"))
+    )
+    by_day = Window.partitionBy("date").orderBy("written_at", "file")
+    pairs = last.select(
+        "*", F.lag("file").over(by_day).alias("prev_file"), F.lag("new").over(by_day).alias("old")
+    ).where(F.col("prev_file").isNotNull())
+
+    def size(c: Column) -> Column:
+        return F.array_size(c).cast("bigint")
+
+    new, old = F.col("new.topic"), F.col("old.topic")
+    unchanged = size(F.array_intersect("new", "old"))
+    return pairs.select(
+        "date",
+        "file",
+        "written_at",
+        "prev_file",
+        size(F.array_except(new, old)).alias("added"),
+        size(F.array_except(old, new)).alias("removed"),
+        (size(F.array_intersect(new, old)) - unchanged).alias("recounted"),
+        unchanged.alias("unchanged"),
+    )
+
+
 def board_drift_check(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Days where saved boards and boards recomputed from the feed agree or differ."""
     saved = latest_board_per_day(spark, data_dir).select("date", F.col("result").alias("saved"))

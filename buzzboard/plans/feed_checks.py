@@ -8,7 +8,7 @@ typed, day-partitioned tables for the counting jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buzzboard.functions.dates import epoch_seconds, sliced_day, strict_day
@@ -28,6 +28,8 @@ from buzzboard.sources.feed import (
 from buzzboard.sources.sinks import fresh_dir, write_table
 
 _FULL_FIELDS = len(FEED_COLUMNS)
+#: A segment file is due every quarter of an hour.
+_SEGMENT_SECONDS = 900
 
 
 def scan_feed_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +190,27 @@ def segment_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def missing_segment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of quarter hours between a feed's first and last segment file that have no file.
+
+    Names without a real time on the quarter hour are ignored. Segment times are UTC; there
+    are at most 96 a day and feed, so one window over each feed stays small.
+    """
+    feed = F.when(F.col("segment").contains(".translation."), "translation").otherwise("native")
+    names = tables.feed_records(spark, data_dir).select(
+        feed.alias("feed"), epoch_seconds(F.substring("segment", 1, 14)).alias("t")
+    )
+    due = names.where(F.col("t") % _SEGMENT_SECONDS == 0).distinct()
+    before = F.lag("t").over(Window.partitionBy("feed").orderBy("t"))
+    gaps = due.withColumn("before", before).where(F.col("t") - F.col("before") > _SEGMENT_SECONDS)
+    return gaps.select(
+        "feed",
+        F.timestamp_seconds(F.col("before") + _SEGMENT_SECONDS).alias("gap_start"),
+        F.timestamp_seconds(F.col("t") - _SEGMENT_SECONDS).alias("gap_end"),
+        F.expr(f"(t - before) div {_SEGMENT_SECONDS} - 1").alias("missing_files"),
+    )
+
+
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per strict day: records, records delivered on a later day, and the largest lag.
 

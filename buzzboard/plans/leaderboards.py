@@ -28,6 +28,7 @@ from buzzboard.operators.counting import (
 from buzzboard.functions.names import piece_topics, record_topic_set
 from buzzboard.operators.ranking import leaderboards, top_k
 from buzzboard.plans import tables
+from buzzboard.sources.boards import BOARD_SCHEMA
 from buzzboard.sources.feed import (
     read_segment_files,
     read_segment_lines,
@@ -248,8 +249,12 @@ def range_top_mentions(
     end: str = "2015-03-31",
     k: int = 10,
 ) -> DataFrame:
-    """Most-mentioned topics over a span of days (both ends included), ties kept."""
-    records = with_strict_day(tables.feed_records(spark, data_dir).select("date", "all_names"))
+    """Most-mentioned topics over a span of days (both ends included), ties kept.
+
+    Dates are also compared as text, which the Parquet scan can use to skip other months.
+    """
+    near = F.col("date").between(start.replace("-", ""), end.replace("-", "") + "999999")
+    records = with_strict_day(tables.feed_records(spark, data_dir).select("date", "all_names").where(near))
     in_span = records.where(F.col("day").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
     counts = count_topics(explode_mentions(in_span, []), [])
     return top_k(counts.withColumn("_all", F.lit(0)), k, "keep", group=["_all"], with_rank=True).select(
@@ -257,6 +262,23 @@ def range_top_mentions(
     )
 
 
+def monthly_leaderboard_runs(
+    spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10
+) -> DataFrame:
+    """The mention job once per month of segment files, for feeds too large for one run.
+
+    Each run selects its files by the name pattern ``yyyyMM*`` and writes JSON Lines to its
+    own folder ``<output>/month=yyyyMM``, failing if that exists. A day whose records came in
+    files of two months has a row in both.
+    """
+    output = output or fresh_dir(spark, "monthly_leaderboard_runs")
+    months = tables.feed_records(spark, data_dir).select(F.substring("segment", 1, 6).alias("month")).distinct()
+    for row in months.sort("month").collect():
+        daily_top_mentions(spark, data_dir, f"{output}/month={row.month}", f"{row.month}*", k)
+    schema = f"month STRING, date DATE, result {BOARD_SCHEMA.simpleString()}"
+    return spark.read.schema(schema).json(output).select("month", "date", "result")
+
+
 def job_result_comparison(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Both jobs' daily leaderboards side by side over the same strictly dated records.
 

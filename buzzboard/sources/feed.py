@@ -84,6 +84,13 @@ def line_fields(line: str | Column) -> Column:
     return F.split(c, "\t", -1)
 
 
+def field_text(line: str | Column, index: int) -> Column:
+    """The field at 0-based ``index`` above 0, cut out without splitting the line; NULL if the line ends before it."""
+    c = F.col(line) if isinstance(line, str) else line
+    there = F.substring_index(c, "\t", index) != c
+    return F.when(there, F.substring_index(F.substring_index(c, "\t", index + 1), "\t", -1))
+
+
 def _int32(c: Column) -> Column:
     """A decimal integer within 32 bits, else NULL."""
     return F.when(c.rlike(_INT_PATTERN), c.try_cast("int"))
@@ -125,12 +132,12 @@ def scan_typed(lines: DataFrame) -> DataFrame:
     fields = lines.select(
         "segment", "line_no", strip_carriage_return("line").alias("line")
     ).where(F.col("line") != "")
-    split = fields.select("segment", "line_no", line_fields("line").alias("f"))
-    text = split.select(
-        "segment",
-        "line_no",
-        *[F.get(F.col("f"), i).alias(c) for i, c in enumerate(FEED_COLUMNS)],
-    )
+    # Jobs filter on the date, and a filter runs before the split.
+    date = field_text("line", DATE_FIELD).alias("date")
+    split = fields.select("segment", "line_no", date, line_fields("line").alias("f"))
+    cut = [F.get(F.col("f"), i).alias(c) for i, c in enumerate(FEED_COLUMNS)]
+    cut[DATE_FIELD] = F.col("date")
+    text = split.select("segment", "line_no", *cut)
     return typed_records(text, extra=["segment", "line_no"])
 
 

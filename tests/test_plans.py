@@ -11,7 +11,7 @@ from buzzboard.jobs import JOBS
 from buzzboard.plans import tables
 from buzzboard.plans.leaderboards import dated_mention_boards, record_boards
 from buzzboard.operators.counting import line_records
-from buzzboard.sources.feed import select_segments, typed_records
+from buzzboard.sources.feed import scan_typed, select_segments, typed_records
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 # Jobs that write files while building their result; their returned frames only read.
@@ -20,7 +20,10 @@ WRITERS = {
     "daily_top_mentions_from_lines", "quarantine_bad_lines", "feed_ingest_by_day",
     "timeline_feed_export", "normalize_board_files", "board_upsert",
     "restartable_daily_top_mentions", "incremental_daily_refresh", "daily_counts_sorted",
+    "monthly_leaderboard_runs",
 }
+# Folding case and composed characters needs Python, on distinct topics only.
+FOLDING = {"topic_spelling_map"}
 
 
 def plan(df) -> str:
@@ -47,7 +50,25 @@ def test_record_job_plan(spark, sf001):
     assert "Partial" in text and "WindowGroupLimit" in text
 
 
-@pytest.mark.parametrize("name", sorted(set(JOBS) - WRITERS))
+def test_raw_lines_are_not_split_to_filter_them(spark, sf001):
+    lines = tables.feed_lines(spark, sf001)
+    assert "\t, -1)" not in plan(record_boards(line_records(lines))).replace("\\t", "\t").split("Scan parquet")[0]
+    typed = scan_typed(lines).select(F.col("date").alias("day"), "all_names")
+    filters = re.findall(r"Condition : (.*)", plan(dated_mention_boards(typed)))
+    assert filters and not any("split(" in f for f in filters)
+
+
+def test_frequent_topics_are_not_shuffled_one_by_one(spark, sf001):
+    text = plan(JOBS["approx_daily_heavy_hitters"](spark, sf001))
+    assert re.findall(r"hashpartitioning\((.*?), \d+\)", text) and "hashpartitioning(day" in text
+    assert not re.search(r"hashpartitioning\([^)]*topic", text)
+
+
+def test_a_span_of_days_reaches_the_scan(spark, sf001):
+    assert "GreaterThanOrEqual(date,20150301)" in plan(JOBS["range_top_mentions"](spark, sf001))
+
+
+@pytest.mark.parametrize("name", sorted(set(JOBS) - WRITERS - FOLDING))
 def test_no_python_on_the_data_path(spark, sf001, name):
     text = plan(JOBS[name](spark, sf001))
     assert not any(node in text for node in PYTHON_NODES), name
