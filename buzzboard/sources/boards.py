@@ -14,7 +14,7 @@ single ``from_json`` per entry handles objects and encoded strings alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,14 @@ def _entries(raw: Column) -> Column:
     return F.transform(listed, lambda e: F.from_json(e, ENTRY_SCHEMA))
 
 
+def one_json_value(text: str) -> Column:
+    """True where the text is one JSON value with nothing behind it."""
+    # As the only element of an array, the whole text must be one value.
+    alone = F.concat(F.lit("["), text, F.lit("]"))
+    one_value = F.array_size(F.from_json(alone, T.ArrayType(T.StringType()))) == 1
+    return F.try_parse_json(alone).isNotNull() & F.coalesce(one_value, F.lit(False))
+
+
 def parse_board_lines(board_lines: DataFrame) -> DataFrame:
     """Per line: ``valid`` (the body is JSON) and ``boards``, the parsed board array.
 
@@ -65,10 +73,7 @@ def parse_board_lines(board_lines: DataFrame) -> DataFrame:
     objects that repeat a key make a line invalid. No row is dropped, so per-line reports
     (bad lines, empty files) can count every line.
     """
-    # As the only element of an array, the whole line must be one JSON value.
-    alone = F.concat(F.lit("["), "body", F.lit("]"))
-    one_value = F.array_size(F.from_json(alone, T.ArrayType(T.StringType()))) == 1
-    valid = F.try_parse_json(alone).isNotNull() & F.coalesce(one_value, F.lit(False))
+    valid = one_json_value("body")
     boards = F.transform(
         _raw_boards(F.col("body")),
         lambda b, i: F.struct(
@@ -106,3 +111,25 @@ def saved_boards(board_lines: DataFrame) -> DataFrame:
         F.col("b.date").alias("date"),
         F.col("b.result").cast(BOARD_SCHEMA).alias("result"),
     )
+
+
+def read_result_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The boards of every result file in ``folder``: ``file, position, date, result``.
+
+    A file that is one JSON array, over however many lines, gives a board per element; any
+    other file is read line by line. ``position`` counts a file's boards from 1. Each file is
+    held in memory while it is read, which suits leaderboards. ``file`` is the file's path, or
+    its name where the folder is partitioned by ``file``.
+    """
+    texts = spark.read.text(folder, wholetext=True)
+    name = F.col("file") if "file" in texts.columns else F.col("_metadata.file_path")
+    files = texts.select(
+        name.cast("string").alias("file"),
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.regexp_replace("value", r"^\s+", "").alias("text"),
+    )
+    whole = F.col("text").startswith("[") & one_json_value("text")
+    bodies = F.when(whole, F.array("text")).otherwise(F.split("text", "\n"))
+    lines = files.select("file", "written_at", F.posexplode(bodies).alias("line_no", "body"))
+    written_order = Window.partitionBy("file").orderBy("line_no", "item")
+    return saved_boards(lines).select("file", F.row_number().over(written_order).alias("position"), "date", "result")
