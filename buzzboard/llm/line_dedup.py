@@ -1,12 +1,15 @@
-"""Remove passages that an earlier document already holds, by aligning the lines of overlapping documents.
-
-Overlapping documents are found through rare hashes of lines: for every line, the hash of the
-shortest run of lines from there that holds ``min_words`` words. Documents that share such
-a run are aligned as patience diff does: runs that occur once on both sides and keep their
-order are the anchors, each grows while lines agree, and what lies outside is aligned
-again. The common blocks are deleted from the later document. Any document is aligned only
-with the first holder of each of its runs, never with all holders; the first holder of a
-passage keeps it.
+"""Remove passages that an earlier document already holds.
+
+A passage is ``min_words`` words in a row or more, wherever it starts and ends in a line. Its
+key is the lowest hash of half as many words within it, so that neighbouring passages
+mostly share one, and equal passages always do. Passages whose key only one document has
+are left out. Where all holders of a key agree on all passages around it, the first of them
+is the first holder of each; elsewhere the first holder of every single passage is looked
+up. The first holder of a passage keeps it, and it is deleted from all later documents.
+
+``repeated_lines`` compares two single texts by lines, aligned as patience diff does: runs that
+occur once on both sides and keep their order are the anchors, each grows while lines
+agree, and what lies outside is aligned again.
 """
 
 from __future__ import annotations
@@ -14,10 +17,10 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,18 +28,73 @@ from pyspark.sql import types as T
 from buzzboard.llm.common import read_table, stored
 
 MIN_WORDS = 50
+BASE = 0x9E3779B97F4A7C15
+MIX = np.uint64(0xD6E8FEB86659FD93)
+SPACES = b" \t\n\v\f\r"
+IS_SPACE = np.isin(np.arange(256), list(SPACES))
+
+
+@cache
+def powers(base: int, size: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, 2 and so on, modulo 2 to the 64."""
+    factors = np.full(size, base, "u8")
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each ``values[start:end]``; equal spans have equal hashes wherever they stand."""
+    size = 1 << len(values).bit_length()
+    upto = np.zeros(len(values) + 1, "u8")
+    np.cumsum((values.astype("u8") + np.uint64(1)) * powers(BASE, size)[: len(values)], out=upto[1:])
+    found = (upto[ends] - upto[starts]) * powers(pow(BASE, -1, 1 << 64), size)[starts]
+    found = (found ^ found >> np.uint64(32)) * MIX
+    return found ^ found >> np.uint64(32)
+
+
+def split_words(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word."""
+    data = np.frombuffer(text, "u1")
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = IS_SPACE[data]
+    edges = np.flatnonzero(space[1:] != space[:-1])
+    return span_hashes(data, edges[::2], edges[1::2]), edges[::2], edges[1::2]
+
+
+def row_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every ``size`` words in a row."""
+    starts = np.arange(max(0, len(words) - size + 1))
+    return span_hashes(words, starts, starts + size)
+
 
+def passage_keys(words: np.ndarray, min_words: int) -> np.ndarray:
+    """For every ``min_words`` words in a row, the lowest hash of half as many words within them."""
+    if len(words) < min_words:
+        return np.zeros(0, "u8")
+    half = (min_words + 1) // 2
+    lowest, width, wanted = row_hashes(words, half), 1, min_words - half + 1
+    while width < wanted:
+        step = min(width, wanted - width)
+        lowest, width = np.minimum(lowest[:-step], lowest[step:]), width + step
+    return lowest
 
-def runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[list[int], list[int]]:
+
+def stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each key with the hash of the words of all neighbouring passages that share it."""
+    keys = passage_keys(words, min_words)
+    edges = np.flatnonzero(np.concatenate([keys[:1] == keys[:1], keys[1:] != keys[:-1]]))
+    return keys[edges], span_hashes(words, edges, np.append(edges[1:], len(keys))[: len(edges)] + min_words - 1)
+
+
+def runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
     """For each line, the hash and end of the shortest run from there with ``min_words`` words.
 
     Lines too near the end for such a run have none; they come last and are left out.
     """
     upto = np.cumsum(words)
     ends = np.searchsorted(upto, upto - words + min_words) + 1
-    ends = ends[ends <= len(lines)].tolist()
-    data = lines.tobytes()
-    return [xxhash.xxh64_intdigest(data[8 * i : 8 * end]) for i, end in enumerate(ends)], ends
+    ends = ends[ends <= len(lines)]
+    return span_hashes(lines, np.arange(len(ends)), ends), ends
 
 
 def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -55,15 +113,11 @@ def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def anchors(earlier: list[int], later: list[int], open_at: list[int]) -> list[tuple[int, int]]:
+def anchors(places: dict[int, list[int]], later: list[int], open_at: list[int]) -> list[tuple[int, int]]:
     """Equal runs in the same order on both sides: those that occur once, else the first of each."""
-    places = defaultdict(list)
-    for i, key in enumerate(earlier):
-        places[key].append(i)
     times = Counter(later[j] for j in open_at)
-    common = [j for j in open_at if later[j] in places]
-    once = [j for j in common if times[later[j]] == 1 and len(places[later[j]]) == 1]
-    return longest_rising(sorted((places[later[j]][0], j) for j in once or {later[j]: j for j in reversed(common)}.values()))
+    once = [j for j in open_at if times[later[j]] == 1 and len(places[later[j]]) == 1]
+    return longest_rising(sorted((places[later[j]][0], j) for j in once or {later[j]: j for j in reversed(open_at)}.values()))
 
 
 def repeated_lines(
@@ -72,11 +126,15 @@ def repeated_lines(
     """Which of the ``later`` lines lie in a block of at least ``min_words`` words that ``earlier`` has too."""
     keys_a, _ = runs(earlier, earlier_words, min_words)
     keys_b, ends = runs(later, later_words, min_words)
-    a, b, covered = earlier.tolist(), later.tolist(), np.zeros(len(later), bool)
-    open_at = list(range(len(keys_b)))
-    while found := anchors(keys_a, keys_b, open_at):
-        for i, j in found:
-            if covered[j : ends[j]].all():
+    places = defaultdict(list)
+    for i in np.flatnonzero(np.isin(keys_a, keys_b)).tolist():
+        places[int(keys_a[i])].append(i)
+    open_at = np.flatnonzero(np.isin(keys_b, keys_a))
+    a, b, keys, stops, covered = earlier.tolist(), later.tolist(), keys_b.tolist(), ends.tolist(), np.zeros(len(later), bool)
+    while len(open_at):
+        first = last = 0
+        for i, j in anchors(places, keys, open_at.tolist()):
+            if first <= j and stops[j] <= last or covered[j : stops[j]].all():
                 continue
             start = 0
             while i > start and j > start and a[i - start - 1] == b[j - start - 1]:
@@ -84,79 +142,145 @@ def repeated_lines(
             stop = 0
             while i + stop < len(a) and j + stop < len(b) and a[i + stop] == b[j + stop]:
                 stop += 1
-            covered[j - start : j + stop] = True
-        open_at = [j for j in open_at if not covered[j : ends[j]].all()]
+            first, last = j - start, j + stop
+            covered[first:last] = True
+        missing = np.concatenate([[0], np.cumsum(~covered)])
+        open_at = open_at[missing[ends[open_at]] > missing[open_at]]
     return covered
 
 
-def hashed_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Per document, its lines with words: ``places``, hashes ``lines``, ``words``, and the hashes of ``runs``."""
-    added = {"places": T.IntegerType(), "lines": T.LongType(), "words": T.IntegerType(), "runs": T.LongType()}
-    schema = T.StructType(
-        [docs.schema["doc_id"], *(T.StructField(name, T.ArrayType(kind)) for name, kind in added.items())]
+def without_words(text: bytes, gone: np.ndarray) -> tuple[bytes, list[int]]:
+    """The text less the words marked in ``gone``, and the places of the lines that held them.
+
+    A line of which no word is left goes with its line break; one cut in part loses the
+    white space at its end. A text of which nothing but white space would be left becomes empty.
+    """
+    _, starts, _ = split_words(text)
+    breaks = np.append(np.flatnonzero(np.frombuffer(text, "u1") == 10), len(text))
+    line = np.searchsorted(breaks, starts)
+    change = np.zeros(len(text) + 1, "i1")
+    change[starts[gone]] += 1
+    change[np.minimum(np.append(starts[1:], len(text)), breaks[line])[gone]] -= 1
+    left = np.frombuffer(text, "u1")[np.cumsum(change[:-1], dtype="i1") == 0].tobytes().split(b"\n")
+    cut = np.unique(line[gone]).tolist()
+    for k in cut:
+        left[k] = left[k].rstrip(SPACES) or None
+    rest = b"\n".join(x for x in left if x is not None)
+    return rest if rest.strip(SPACES) else b"", cut
+
+
+def settled(df: DataFrame, name: str) -> DataFrame:
+    """As ``stored``; shuffle files that only this step needed do not wait on disk for the steps after it.
+
+    Spark deletes them once the plan that made them is collected as garbage.
+    """
+    found = stored(df, name)
+    df.sparkSession._jvm.System.gc()
+    return found
+
+
+def keyed_stretches(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id``, ``key`` and the hash ``stretch`` of all stretches of all texts."""
+    schema = T.StructType([texts.schema["doc_id"], *(T.StructField(name, T.LongType()) for name in ("key", "stretch"))])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [stretches(split_words(x)[0], min_words) for x in batch.column("text").cast(pa.binary()).to_pylist()]
+            if found:
+                ids = batch.column("doc_id").take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x, _ in found])))
+                columns = [pa.array(np.concatenate(side).view("i8")) for side in zip(*found)]
+                yield pa.RecordBatch.from_arrays([ids, *columns], schema.names)
+
+    return texts.select("doc_id", "text").mapInArrow(keyed, schema)
+
+
+def likely_overlapping(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Documents with keys that others have too: ``doc_id``, ``text``, its ``version``, ``repeated`` and ``keys``.
+
+    ``repeated`` are keys whose passages an earlier document has all; ``keys`` are those whose
+    passages may have different first holders.
+    """
+    texts = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text")
+    each = stored(keyed_stretches(texts, min_words), "passage-keys")
+    shared = each.groupBy("key").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("stretch") == F.max("stretch")).alias("alike")
     )
+    shared = shared.where(F.col("first") < F.col("last")).drop("last")
+    repeated = F.when(F.col("alike") & (F.col("first") < F.col("doc_id")), F.col("key"))
+    found = each.select("doc_id", "key").join(shared, "key").groupBy("doc_id").agg(
+        F.collect_set(repeated).alias("repeated"), F.collect_set(F.when(~F.col("alike"), F.col("key"))).alias("keys")
+    )
+    found = found.where((F.size("repeated") > 0) | (F.size("keys") > 0))
+    return texts.join(settled(found, "shared-keys"), "doc_id").withColumn("version", F.xxhash64("text"))
+
+
+def traced_passages(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id`` and the distinct hashes ``runs`` of its passages with one of its ``keys``."""
+    schema = T.StructType([texts.schema["doc_id"], T.StructField("runs", T.ArrayType(T.LongType()))])
 
-    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def traced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns: list[list] = [[], [], [], []]
-            for text in batch.column("text").to_pylist():
-                found = [(k, x.strip()) for k, x in enumerate((text or "").encode().split(b"\n")) if x.strip()]
-                lines = np.array([xxhash.xxh64_intdigest(x) for _, x in found], "u8").view("i8")
-                words = np.array([len(x.split()) for _, x in found], "int32")
-                keys = np.array(runs(lines, words, min_words)[0], "u8").view("i8")
-                for column, value in zip(columns, ([k for k, _ in found], lines, words, np.unique(keys))):
-                    column.append(value)
-            arrays = [pa.array(c, pa.list_(kind)) for c, kind in zip(columns, (pa.int32(), pa.int64(), pa.int32(), pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *arrays], schema.names)
-
-    return docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text").mapInArrow(hashed, schema)
-
-
-def overlapping(lines: DataFrame) -> DataFrame:
-    """Pairs ``later``, ``earlier``: every document with the first holder of each run it shares."""
-    keys = lines.select("doc_id", F.explode("runs").alias("run"))
-    first = keys.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"))
+            found = []
+            for text, keys in zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("keys")):
+                words = split_words(text)[0]
+                known = np.isin(passage_keys(words, min_words), keys.values.to_numpy().view("u8"))
+                found.append(np.unique(row_hashes(words, min_words)[known]).view("i8"))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.list_(pa.int64()))], schema.names)
+
+    return texts.where(F.size("keys") > 0).select("doc_id", "text", "keys").mapInArrow(traced, schema)
+
+
+def repeated_passages(passages: DataFrame) -> DataFrame:
+    """``doc_id`` and those of its ``runs`` that an earlier document has."""
+    each = passages.select("doc_id", F.explode("runs").alias("run"))
+    first = each.groupBy("run").agg(F.min("doc_id").alias("earlier"), F.max("doc_id").alias("last"))
     first = first.where(F.col("earlier") < F.col("last")).drop("last")
-    pairs = keys.join(first, "run").where(F.col("doc_id") > F.col("earlier"))
-    return pairs.select(F.col("doc_id").alias("later"), "earlier").distinct()
+    later = each.join(first, "run").where(F.col("doc_id") > F.col("earlier"))
+    return later.groupBy("doc_id").agg(F.collect_set("run").alias("runs"))
 
 
-def repeated_places(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``doc_id`` and the ``repeated`` line places of every document that repeats an earlier one."""
-    lines = stored(hashed_lines(docs, min_words), "hashed-lines")
-    own = lines.select(F.col("doc_id").alias("later"), "places", F.col("lines").alias("b"), F.col("words").alias("b_words"))
-    other = lines.select(F.col("doc_id").alias("earlier"), F.col("lines").alias("a"), F.col("words").alias("a_words"))
-    pairs = overlapping(lines).join(own, "later").join(other, "earlier").drop("earlier")
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("repeated", T.ArrayType(T.IntegerType()))])
+def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """``doc_id``, ``version``, the ``rest`` of the text and the ``removed_lines`` of every document that repeats an earlier one."""
+    texts = settled(likely_overlapping(docs, min_words), "overlapping-texts")
+    runs = settled(repeated_passages(stored(traced_passages(texts, min_words), "passages")), "repeated-passages")
+    found = texts.drop("keys").join(runs, "doc_id", "left").withColumn("runs", F.coalesce("runs", F.array().cast("array<bigint>")))
+    added = {"rest": T.StringType(), "removed_lines": T.ArrayType(T.IntegerType())}
+    schema = T.StructType(
+        [docs.schema["doc_id"], T.StructField("version", T.LongType()), *(T.StructField(name, kind) for name, kind in added.items())]
+    )
 
-    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sides = [batch.column(c) for c in ("a", "a_words", "b", "b_words", "places")]
-            found = []
-            for k in range(len(batch)):
-                *texts, places = (side[k].values.to_numpy() for side in sides)
-                found.append(places[repeated_lines(*texts, min_words)])
-            yield pa.RecordBatch.from_arrays([batch.column("later"), pa.array(found, pa.list_(pa.int32()))], schema.names)
+            left = []
+            sides = (batch.column("text").cast(pa.binary()).to_pylist(), batch.column("repeated"), batch.column("runs"))
+            for text, *lists in zip(*sides):
+                words = split_words(text)[0]
+                keys, single = (x.values.to_numpy().view("u8") for x in lists)
+                starts = np.flatnonzero(np.isin(passage_keys(words, min_words), keys) | np.isin(row_hashes(words, min_words), single))
+                depth = np.zeros(len(words) + 1, "i8")
+                depth[starts] += 1
+                depth[starts + min_words] -= 1
+                left.append(without_words(text, np.cumsum(depth[:-1]) > 0))
+            rest, lines = (pa.array([x[k] for x in left], kind) for k, kind in enumerate((pa.binary(), pa.list_(pa.int32()))))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("version"), rest.cast(pa.string()), lines], schema.names)
 
-    blocks = pairs.select("later", "places", "a", "a_words", "b", "b_words").mapInArrow(aligned, schema)
-    return blocks.groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_set("repeated"))).alias("repeated"))
+    found = found.where((F.size("repeated") > 0) | (F.size("runs") > 0)).select("doc_id", "version", "text", "repeated", "runs")
+    cut = found.mapInArrow(shortened, schema).where(F.size("removed_lines") > 0)
+    return settled(cut.dropDuplicates(["doc_id", "version"]), "shortened-texts")
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents with their ``text`` less the repeated blocks, and the places of ``removed_lines``.
+    """The documents with their ``text`` less the repeated passages; ``removed_lines`` has the places of the lines they were cut from.
 
-    Documents are ordered by ``doc_id``. Rows without an id, and rows that share an id, are not
-    compared with each other. Null and empty texts stay; a text of which nothing but
-    blank lines would be left becomes empty.
+    A passage may start and end within a line, which then keeps its other words. Documents are
+    ordered by ``doc_id``. Rows without an id, and rows that share an id, are not compared
+    with each other. Null and empty texts stay; a text of which nothing but blank lines
+    would be left becomes empty. ``removed_lines`` is null where nothing was removed.
     """
-    removed = repeated_places(docs, min_words).withColumnRenamed("repeated", "removed_lines")
-    whole = docs.drop("removed_lines").select(F.struct("*").alias("document"), "doc_id", "text")
-    kept = F.filter(F.split("text", "\n"), lambda line, k: ~F.array_contains("removed_lines", k))
-    rest = F.array_join(kept, "\n")
-    rest = F.when(F.regexp_like(rest, F.lit(r"[^\x20\x09-\x0D]")), rest).otherwise("")
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(rest)
-    cut = whole.join(removed, "doc_id", "left").select(F.col("document").withField("text", text).alias("document"), "removed_lines")
-    return cut.select("document.*", "removed_lines")
+    whole = docs.drop("removed_lines").select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("version"))
+    cut = whole.join(without_repeats(docs, min_words), ["doc_id", "version"], "left")
+    text = F.when(F.col("removed_lines").isNull(), F.col("document.text")).otherwise(F.col("rest"))
+    return cut.select(F.col("document").withField("text", text).alias("document"), "removed_lines").select("document.*", "removed_lines")
 
 
 def line_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

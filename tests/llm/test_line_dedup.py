@@ -62,3 +62,42 @@ def test_common_passage_in_many_documents(spark):
     docs = documents(spark, [(i, f"{prose(rng, 9)}\n{passage}") for i in range(300)])
     assert [r.doc_id for r in remove_repeated_lines(docs).where(F.col("text").contains(passage)).collect()] == [0]
     assert remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_passage_within_lines(spark):
+    rng = random.Random(4)
+    passage, short = prose(rng, 50), prose(rng, 49)
+    before, after, other = prose(rng, 30), prose(rng, 20), prose(rng, 40)
+    start, end = prose(rng, 8), prose(rng, 8)
+    halves = passage.split(" ", 20)
+    wrapped = " ".join(halves[:20]) + "\n" + halves[20]
+    texts = {
+        1: f"{other} {passage} {short} {prose(rng, 9)}",
+        2: f"{before} {passage} {after}\n{other}",
+        3: f"{start} {wrapped}\n\n{end}",
+        4: f"{prose(rng, 5)} {short} {prose(rng, 5)}",
+    }
+    found = {r.doc_id: r for r in remove_repeated_lines(documents(spark, list(texts.items()))).collect()}
+    assert found[1].text == texts[1] and found[4].text == texts[4] and found[4].removed_lines is None
+    assert found[2].text == f"{before} {after}\n{other}" and found[2].removed_lines == [0]
+    assert found[3].text == f"{start}\n\n{end}" and found[3].removed_lines == [0, 1]
+
+
+def test_every_repeated_passage_goes_whoever_held_it_first(spark):
+    rng = random.Random(8)
+    source = [prose(rng, 1) for _ in range(400)]
+    texts = {}
+    for i in range(120):
+        words = []
+        for _ in range(rng.randint(1, 4)):
+            at = rng.randrange(350)
+            words += source[at : at + rng.randint(20, 90)] + prose(rng, rng.randint(1, 9)).split()
+        texts[i] = words
+    seen, left = set(), {}
+    for i, words in texts.items():
+        passages = [tuple(words[k : k + 50]) for k in range(len(words) - 49)]
+        gone = {k + n for k, x in enumerate(passages) if x in seen for n in range(50)}
+        left[i] = " ".join(x for k, x in enumerate(words) if k not in gone)
+        seen.update(passages)
+    docs = documents(spark, [(i, " ".join(words)) for i, words in texts.items()])
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == left
