@@ -18,10 +18,12 @@ from pyspark.sql import SparkSession
 from buzzboard.plans import (
     approximate,
     boards,
+    bursts,
     counts,
     feed_checks,
     history,
     leaderboards,
+    profiles,
     runs,
     sources_view,
     spellings,
@@ -32,6 +34,7 @@ from buzzboard.plans import (
 FILE_JOBS = {
     "daily_top_mentions_from_files": leaderboards.daily_top_mentions_from_files,
     "daily_top_records_from_files": leaderboards.daily_top_records_from_files,
+    "viewer_file_from_segments": boards.viewer_file_from_segments,
 }
 
 JOBS = {
@@ -104,6 +107,14 @@ JOBS = {
     "topic_comentions": stories.topic_comentions,
     "rising_topics": stories.rising_topics,
     "topic_spelling_map": spellings.topic_spelling_map,
+    "approx_trailing_topic_cardinality": approximate.approx_trailing_topic_cardinality,
+    "topic_drilldown": profiles.topic_drilldown,
+    "topic_theme_profile": profiles.topic_theme_profile,
+    "daily_topic_places": profiles.daily_topic_places,
+    "topic_bursts": bursts.topic_bursts,
+    "story_groups": stories.story_groups,
+    "site_publishing_sessions": sources_view.site_publishing_sessions,
+    "timeline_as_published": boards.timeline_as_published,
 }
 
 

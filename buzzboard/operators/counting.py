@@ -13,11 +13,11 @@ which would put a hot day in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from buzzboard.functions.dates import sliced_day, strict_day
-from buzzboard.functions.names import name_pieces, record_topic_set, topic_of
+from buzzboard.functions.names import name_pieces, piece_topics, record_topic_set, topic_of
 from buzzboard.sources.feed import DATE_FIELD, NAMES_FIELD, field_text
 
 
@@ -50,6 +50,21 @@ def explode_record_topics(
     return topics.where(F.col("topic").isNotNull())
 
 
+def explode_named(records: DataFrame, keys: list[str], names_col: str = "all_names") -> DataFrame:
+    """Pieces and records in one pass: ``keys, topic, mention``.
+
+    ``mention`` is 1 in the row of every piece, and 0 in one more row for each distinct topic of
+    the record. So the sum of ``mention`` counts mentions, and its zeros count records.
+    """
+    records = records.select(*keys, piece_topics(names_col).alias("_topics"))
+
+    def tagged(topics: Column, mention: int) -> Column:
+        return F.transform(topics, lambda t: F.struct(t.alias("topic"), F.lit(mention).alias("mention")))
+
+    both = F.concat(tagged(F.col("_topics"), 1), tagged(F.array_distinct("_topics"), 0))
+    return records.select(*keys, F.explode(both).alias("_t")).select(*keys, "_t.*")
+
+
 def count_topics(rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """``keys + topic`` with ``count`` (bigint), one row per group that occurs."""
     keys = keys if keys is not None else ["day"]

@@ -15,7 +15,8 @@ from buzzboard.functions.names import sort_entries
 from buzzboard.operators.timeline import calendar, date_extent, latest_per_day, lookup, slots
 from buzzboard.plans import tables
 from buzzboard.plans.leaderboards import mention_boards
-from buzzboard.sources.boards import BOARD_SCHEMA, parse_board_lines, saved_boards
+from buzzboard.sources.boards import BOARD_SCHEMA, parse_board_lines, read_result_files, saved_boards
+from buzzboard.sources.feed import DATE_FIELD, NAMES_FIELD, field_text, read_segment_lines
 from buzzboard.sources.sinks import (
     fresh_dir,
     read_if_exists,
@@ -94,6 +95,41 @@ def topic_timeline_from_feed(spark: SparkSession, data_dir: str, k: int = 10) ->
     return slots(lookup(days, boards), n=10)
 
 
+def month_number(time: str) -> Column:
+    """Months since January 1970, in UTC, of the month that a timestamp falls in."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+    return 12 * (F.year(day) - 1970) + F.month(day) - 1
+
+
+def timeline_as_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timeline as it stood at the start of each month (UTC), from the first board file to the last.
+
+    Every board was the current one of its day from when it was written until the day's next
+    board was. It is listed for the months that begin in that interval, so no month is compared
+    with all boards. ``replaced_at`` is NULL for boards that still stand.
+    """
+    dated = load_saved_boards(spark, data_dir).where(F.col("date").isNotNull())
+    boards = dated.groupBy("date", "written_at").agg(
+        F.max_by(F.struct("file", "result"), F.struct("file", "line_no", "item")).alias("b")
+    )
+    replaced = F.lead("written_at").over(Window.partitionBy("date").orderBy("written_at"))
+    last = dated.agg(F.max("written_at").alias("written_at")).select(month_number("written_at") + 1).scalar()
+    boards = boards.withColumn("replaced_at", replaced)
+    # A board written just when a month begins is shown from the next month on.
+    first, end = month_number("written_at") + 1, F.coalesce(month_number("replaced_at"), last)
+    months = F.when(first <= end, F.sequence(first, end))
+    listed = boards.select("date", "written_at", "replaced_at", "b.*", F.explode(months).alias("month"))
+    start = F.make_date(1970 + F.floor(F.col("month") / 12), F.col("month") % 12 + 1, F.lit(1))
+    return listed.select(
+        F.timestamp_seconds(86_400 * F.unix_date(start).cast("bigint")).alias("as_of"),
+        "date",
+        sort_entries("result").alias("result"),
+        "file",
+        "written_at",
+        "replaced_at",
+    )
+
+
 def timeline_feed_json(boards: DataFrame) -> DataFrame:
     """One row, ``value``: the JSON array the viewer loads, days ascending.
 
@@ -134,6 +170,21 @@ def timeline_feed_export(
     return spark.read.text(output)
 
 
+def viewer_file_from_segments(
+    spark: SparkSession, root: str, pattern: str = "*", output: str | None = None, k: int = 10
+) -> DataFrame:
+    """From the segment files ``<root>/<pattern>.gkg.csv`` to the single JSON array that the viewer loads.
+
+    Ranks mentions per strict day with ties kept, writes the array to one text file in ``output`` and returns the
+    boards read back from it. Lines are split on tabs only; a pattern that matches no file is an error.
+    """
+    lines = read_segment_lines(spark, root, pattern)
+    records = lines.select(field_text("line", DATE_FIELD).alias("date"), field_text("line", NAMES_FIELD).alias("all_names"))
+    output = output or fresh_dir(spark, "viewer-file")
+    write_single_text(timeline_feed_json(mention_boards(records, k)), output)
+    return read_result_files(spark, output).select("date", "result")
+
+
 def normalize_board_files(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

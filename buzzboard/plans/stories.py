@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from buzzboard.functions.names import piece_topics
-from buzzboard.operators.counting import daily_mentions, explode_mentions, with_strict_day
+from buzzboard.operators.communities import label_propagation, written
+from buzzboard.operators.counting import daily_mentions, explode_mentions, explode_named, with_strict_day
 from buzzboard.operators.ranking import top_k
 from buzzboard.plans import tables
 from buzzboard.sources.sinks import fresh_dir, write_table
@@ -30,13 +31,7 @@ def daily_topic_tone(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     piece, and one more with its tone for every distinct topic.
     """
     feed = tables.feed_records(spark, data_dir).select("date", "all_names", first_tone().alias("tone"))
-    records = with_strict_day(feed).select("day", "tone", piece_topics("all_names").alias("topics"))
-
-    def tagged(topics: Column, mention: int) -> Column:
-        return F.transform(topics, lambda t: F.struct(t.alias("topic"), F.lit(mention).alias("mention")))
-
-    both = F.concat(tagged(F.col("topics"), 1), tagged(F.array_distinct("topics"), 0))
-    rows = records.select("day", "tone", F.explode(both).alias("t")).select("day", "t.*", "tone")
+    rows = explode_named(with_strict_day(feed), ["day", "tone"])
     tone = F.when(F.col("mention") == 0, F.col("tone"))
     counts = rows.groupBy("day", "topic").agg(
         F.sum("mention").alias("count"),
@@ -126,3 +121,48 @@ def rising_topics(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
         (F.col("mentions") - F.col("week_count") / DAYS_BEFORE).alias("rise"),
         "rank",
     )
+
+
+def topic_overlaps(records: DataFrame, topics: DataFrame) -> DataFrame:
+    """``topic_a, topic_b, both, records_a, records_b`` for every pair of ``topics`` that strictly dated records name together.
+
+    A topic paired with itself counts the records naming it. Of each record only the given
+    topics form pairs; they are gathered again where the record was read, before anything is shuffled.
+    """
+    numbered = with_strict_day(records.select("date", "all_names")).select(
+        F.monotonically_increasing_id().alias("record"), F.array_distinct(piece_topics("all_names")).alias("topics")
+    )
+    named = numbered.select("record", F.explode("topics").alias("topic"))
+    lists = named.join(topics, "topic", "left_semi").groupBy("record").agg(F.array_sort(F.collect_list("topic")).alias("named"))
+    firsts = lists.select("named", F.posexplode("named").alias("place", "topic_a"))
+    later = F.slice("named", F.col("place") + 1, F.array_size("named"))
+    pairs = firsts.select("topic_a", F.explode(later).alias("topic_b"))
+    counts = written(pairs.groupBy("topic_a", "topic_b").agg(F.count(F.lit(1)).alias("both")), "topic-overlaps")
+    alone = counts.where(F.col("topic_a") == F.col("topic_b"))
+    return counts.join(alone.select("topic_a", F.col("both").alias("records_a")), "topic_a").join(
+        alone.select("topic_b", F.col("both").alias("records_b")), "topic_b"
+    )
+
+
+def story_groups(spark: SparkSession, data_dir: str, k: int = 10, companions: int = 3) -> DataFrame:
+    """Topics of all leaderboards grouped into stories, each named after the member that most records name.
+
+    A topic's companions are those with the largest overlap: records naming both, of those naming
+    either. Topics are linked if either is the other's companion, and linked topics are grouped by label propagation.
+    """
+    feed = tables.feed_records(spark, data_dir)
+    topics = written(board_topics(spark, feed, k).where(F.col("topic") != "").select("topic").distinct(), "timeline-topics")
+    pairs = written(topic_overlaps(feed, topics), "topic-pairs")
+    sizes = pairs.where(F.col("topic_a") == F.col("topic_b")).select(F.col("topic_a").alias("topic"), F.col("both").alias("records"))
+    overlap = F.col("both") / (F.col("records_a") + F.col("records_b") - F.col("both"))
+    near = pairs.where(F.col("topic_a") != F.col("topic_b")).select("topic_a", "topic_b", overlap.alias("count"))
+    swapped = near.select(F.col("topic_b").alias("of"), F.col("topic_a").alias("topic"), "count")
+    both_ways = near.select(F.col("topic_a").alias("of"), F.col("topic_b").alias("topic"), "count").union(swapped)
+    chosen = top_k(both_ways, companions, group=["of"]).select(F.col("of").alias("topic"), F.col("topic").alias("other"))
+    links = chosen.union(chosen.select("other", "topic")).distinct()
+    members = label_propagation(topics, links).join(sizes, "topic")
+    by_story = members.groupBy("label").agg(
+        F.min(F.struct((-F.col("records")).alias("fewer"), "topic")).getField("topic").alias("story"),
+        F.count(F.lit(1)).alias("story_topics"),
+    )
+    return members.join(by_story, "label").select("topic", "story", "story_topics")

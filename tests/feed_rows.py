@@ -61,7 +61,8 @@ def write_record_files(landing: str, segments=SEGMENTS, start: float | None = No
     os.makedirs(landing, exist_ok=True)
     base = start if start is not None else time.time() - 10_000
     for i, (seg, rows) in enumerate(segments):
-        table = pa.Table.from_pylist([record(r, d, n, seg) for r, d, n in rows])
+        kinds = pa.schema([(c, pa.string()) for c in [*FEED_COLUMNS, "segment"]])
+        table = pa.Table.from_pylist([record(r, d, n, seg) for r, d, n in rows], kinds)
         path = os.path.join(landing, f"{seg}.parquet")
         pq.write_table(table, path)
         os.utime(path, (base + i, base + i))

@@ -2,11 +2,13 @@
 
 import math
 from collections import defaultdict
+from datetime import timedelta
 
 import duckdb
 import pytest
 
 from buzzboard.plans import approximate
+from tests.feed_rows import record, records_frame
 
 EXACT_COUNTS = """
 WITH dated AS (
@@ -95,3 +97,45 @@ def test_top_mentions_meet_the_bounds(spark, request, folder):
         for topic, est in got[day].items():
             assert counts[topic] >= c10 - 0.005 * n
             assert abs(est - counts[topic]) <= 0.005 * n
+
+
+def test_top_mentions_of_a_day_with_only_rare_topics(spark, scratch):
+    rare = ";".join(f"t{k},1" for k in range(1000))
+    rows = [record(f"r{i}", "20150301120000", rare.replace("t", f"{i}-"), "20150301120000.gkg.csv") for i in range(300)]
+    rows += [record("s", "20150302120000", "Alpha,1;Alpha,2;Beta,1;,5", "20150302120000.gkg.csv")]
+    records_frame(spark, rows).write.parquet(f"{scratch}/feed_records.parquet")
+    top = approximate.approx_daily_top_mentions(spark, scratch)
+    found = defaultdict(dict)
+    for r in top.collect():
+        found[r.date.day][r.topic] = r.est_count
+    assert len(found[1]) == 10 and all(est <= 1 + 0.005 * 300_000 for est in found[1].values())
+    assert found[2] == {"Alpha": 2, "Beta": 1, "": 1}
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("topic" in line.split("ENSURE")[0] for line in exchanges)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_trailing_cardinality_within_five_percent(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    exact = exact_counts(data_dir)
+    days = {d for d, _ in duckdb.sql(RECORD_SIZES.format(d=data_dir)).fetchall()}
+    got = approximate.approx_trailing_topic_cardinality(spark, data_dir).collect()
+    assert {(r.date, r.span_days) for r in got} == {(d, n) for d in days for n in (7, 30)} and len(got) == 2 * len(days)
+    for r in got:
+        span = [r.date - timedelta(days=i) for i in range(r.span_days)]
+        true = len({t for d in span for t in exact.get(d, ())} - {""})
+        assert abs(r.est_topics - true) <= 0.05 * true
+
+
+def test_spans_come_from_stored_summaries(spark, scratch):
+    summaries = approximate.TopicSummaries(f"{scratch}/summaries")
+    rows = lambda *given: records_frame(spark, [record("a", f"201503{d}120000", names, "20150301120000.gkg.csv") for d, names in given])
+    summaries.add(rows(("01", "Alpha,1;Beta,1"), ("03", None)))
+    summaries.add(rows(("02", "Beta,1;Gamma,1"), ("01", "Alpha,7")))
+    summaries.add(rows(("02", "Beta,1;Gamma,1"), ("01", "Alpha,7")))
+    trailing = summaries.trailing(spark, [1, 2])
+    assert {(r.date.day, r.span_days): r.est_topics for r in trailing.collect()} == {
+        (1, 1): 2, (2, 1): 2, (3, 1): 0, (1, 2): 2, (2, 2): 3, (3, 2): 2,
+    }
+    assert all(path.startswith(f"file://{scratch}/summaries") for path in trailing.inputFiles())
