@@ -16,8 +16,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FEED_TIME_FORMAT = "yyyyMMddHHmmss"
-_FOURTEEN_DIGITS = r"^[0-9]{14}$"
-_EIGHT_DIGITS = r"^[0-9]{8}$"
+#: Digits of a time or day; there is no year 0000.
+_FOURTEEN_DIGITS = r"^(?!0000)[0-9]{14}\z"
+_EIGHT_DIGITS = r"^(?!0000)[0-9]{8}\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -19,6 +19,7 @@ from buzzboard.sources.boards import BOARD_SCHEMA, parse_board_lines, read_resul
 from buzzboard.sources.feed import DATE_FIELD, NAMES_FIELD, field_text, read_segment_lines
 from buzzboard.sources.sinks import (
     fresh_dir,
+    overwrite_partitions,
     read_if_exists,
     write_json_lines,
     write_single_text,
@@ -311,24 +312,6 @@ def board_drift_check(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     )
 
 
-def upsert_boards(saved: DataFrame, computed: DataFrame) -> DataFrame:
-    """Merge fresh boards into saved ones: a recomputed day replaces the saved day.
-
-    Both inputs are ``date, result`` with at most one row per day; the output has
-    ``date, result, origin`` (``computed`` or ``saved``), one row per day found in
-    either. Applying it again with the same computed boards changes nothing.
-    """
-    fresh = computed.select("date", sort_entries("result").alias("c"), F.lit(True).alias("fresh"))
-    kept = saved.select("date", sort_entries("result").alias("s"))
-    merged = fresh.join(kept, "date", "full")
-    is_fresh = F.coalesce(F.col("fresh"), F.lit(False))
-    return merged.select(
-        "date",
-        F.when(is_fresh, F.col("c")).otherwise(F.col("s")).alias("result"),
-        F.when(is_fresh, F.lit("computed")).otherwise(F.lit("saved")).alias("origin"),
-    )
-
-
 def board_upsert(
     spark: SparkSession, data_dir: str, output: str | None = None, k: int = 10
 ) -> DataFrame:
@@ -352,13 +335,3 @@ def board_upsert(
     overwrite_partitions(computed, output, ["date"])
     table = spark.read.parquet(output)
     return table.select(F.col("date").cast("date").alias("date"), "result", "origin")
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )

@@ -30,7 +30,7 @@ _RAW_BOARD = T.StructType(
         T.StructField("results", T.ArrayType(T.StringType())),
     ]
 )
-_ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_ISO_DAY = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def read_board_files(spark: SparkSession, path: str) -> DataFrame:
@@ -43,12 +43,9 @@ def iso_day(c: Column) -> Column:
     return F.when(c.rlike(_ISO_DAY), F.try_to_date(c, "yyyy-MM-dd"))
 
 
-def _raw_boards(body: Column) -> Column:
-    """The boards a line holds: an array for an array line, a one-element array otherwise."""
-    text = F.ltrim(body)
-    return F.when(
-        text.startswith("["), F.from_json(body, T.ArrayType(_RAW_BOARD))
-    ).otherwise(F.array(F.from_json(body, _RAW_BOARD)))
+def _board_texts(body: Column) -> Column:
+    """The elements of an array line, or the line itself."""
+    return F.when(F.ltrim(body).startswith("["), F.from_json(body, "array<string>")).otherwise(F.array(body))
 
 
 def _entries(raw: Column) -> Column:
@@ -61,25 +58,28 @@ def one_json_value(text: str) -> Column:
     """True where the text is one JSON value with nothing behind it."""
     # As the only element of an array, the whole text must be one value.
     alone = F.concat(F.lit("["), text, F.lit("]"))
-    one_value = F.array_size(F.from_json(alone, T.ArrayType(T.StringType()))) == 1
-    return F.try_parse_json(alone).isNotNull() & F.coalesce(one_value, F.lit(False))
+    values = F.from_json(alone, "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(F.array_size(values) == 1, F.lit(False))
 
 
 def parse_board_lines(board_lines: DataFrame) -> DataFrame:
     """Per line: ``valid`` (the body is JSON) and ``boards``, the parsed board array.
 
-    ``boards`` holds structs ``(item, date, result)`` with the 1-based array position;
-    it is NULL for a line that is not one JSON value: text behind the first value and
-    objects that repeat a key make a line invalid. No row is dropped, so per-line reports
-    (bad lines, empty files) can count every line.
+    ``boards`` holds structs ``(item, date, result)`` with the 1-based array position. Only JSON
+    objects are boards: other values on a line or in an array give none. Of a key that an
+    object repeats the last value counts. ``boards`` is NULL for a line that is not one JSON value. No row is
+    dropped, so per-line reports (bad lines, empty files) can count every line.
     """
     valid = one_json_value("body")
+    numbered = F.transform(_board_texts(F.col("body")), lambda text, i: F.struct((i + 1).alias("item"), text.alias("text")))
+    objects = F.filter(numbered, lambda x: F.ltrim(x["text"]).startswith("{"))
+    raw = F.transform(objects, lambda x: F.struct(x["item"].alias("item"), F.from_json(x["text"], _RAW_BOARD).alias("b")))
     boards = F.transform(
-        _raw_boards(F.col("body")),
-        lambda b, i: F.struct(
-            (i + 1).alias("item"),
-            iso_day(F.coalesce(b["date"], b["data"])).alias("date"),
-            _entries(b).alias("result"),
+        raw,
+        lambda x: F.struct(
+            x["item"].alias("item"),
+            iso_day(F.coalesce(x["b"]["date"], x["b"]["data"])).alias("date"),
+            _entries(x["b"]).alias("result"),
         ),
     )
     return board_lines.select(

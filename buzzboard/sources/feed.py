@@ -75,7 +75,7 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
 def strip_carriage_return(line: str | Column) -> Column:
     """The line without one carriage return at its end."""
     c = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def line_fields(line: str | Column) -> Column:

@@ -83,9 +83,14 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         raise
 
 
-def entries_json(c: str = "result") -> F.Column:
-    """JSON text of an entry list, for comparisons that ignore nesting details."""
-    return F.to_json(F.col(c))
+def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace only the partitions of ``path`` that ``df`` has rows for."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .parquet(path)
+    )
 
 
 __all__ = [
@@ -96,5 +101,5 @@ __all__ = [
     "write_single_text",
     "write_table",
     "read_if_exists",
-    "entries_json",
+    "overwrite_partitions",
 ]

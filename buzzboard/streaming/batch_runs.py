@@ -19,8 +19,7 @@ from buzzboard.functions.dates import segment_time
 from buzzboard.operators.counting import daily_mentions
 from buzzboard.operators.ranking import global_positions, leaderboards
 from buzzboard.sources.boards import BOARD_SCHEMA
-from buzzboard.sources.sinks import read_if_exists, shared_dir
-from buzzboard.streaming.boards import overwrite_partitions
+from buzzboard.sources.sinks import overwrite_partitions, read_if_exists, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +47,9 @@ class JsonLog:
 class FileCounts:
     """Partial ``day, topic, count`` rows of processed segment files.
 
-    ``<root>/counts`` is partitioned by day and attempt, ``<root>/commits`` names the files
-    of every finished attempt.
+    ``<root>/counts`` has a folder for every attempt, ``<root>/commits`` names the files of every
+    finished one. Each file of an attempt covers a short range of days, by which a reader of a few days
+    skips the others; how many files there are depends on their size alone.
     """
 
     def __init__(self, root: str):
@@ -69,8 +69,8 @@ class FileCounts:
         first, last = files.agg(F.min("segment"), F.max("segment")).first()
         chosen = records.where(F.col("segment").between(first, last)).join(files, "segment", "left_semi")
         attempt = uuid.uuid4().hex
-        counts = daily_mentions(chosen).withColumn("attempt", F.lit(attempt))
-        counts.write.mode("append").partitionBy("day", "attempt").parquet(self.counts_path)
+        counts = daily_mentions(chosen).repartitionByRange("day", "topic").sortWithinPartitions("day")
+        counts.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").parquet(self.counts_path)
         return attempt
 
     def commit(self, files: DataFrame, attempt: str) -> None:
@@ -80,11 +80,11 @@ class FileCounts:
         """Counts of committed attempts, and of ``attempt`` before its commit."""
         table = read_if_exists(spark, self.counts_path)
         if table is None:
-            return spark.createDataFrame([], "topic STRING, count BIGINT, day DATE, attempt STRING")
+            return spark.createDataFrame([], "day DATE, topic STRING, count BIGINT, attempt STRING")
         valid = self.commits.entries(spark).select("attempt").distinct()
         if attempt is not None:
             valid = valid.union(spark.createDataFrame([(attempt,)], "attempt STRING"))
-        return table.withColumn("day", F.col("day").cast("date")).join(valid, "attempt", "left_semi")
+        return table.join(valid, "attempt", "left_semi")
 
 
 def _boards(counts: DataFrame, k: int) -> DataFrame:

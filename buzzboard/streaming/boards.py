@@ -20,17 +20,7 @@ from pyspark.sql import functions as F
 
 from buzzboard.operators.ranking import leaderboards
 from buzzboard.sources.boards import BOARD_SCHEMA
-from buzzboard.sources.sinks import read_if_exists
-
-
-def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+from buzzboard.sources.sinks import overwrite_partitions, read_if_exists
 
 
 class DailyBoardTable:
@@ -46,8 +36,11 @@ class DailyBoardTable:
         self.list_key = list_key
 
     def add_counts(self, partial: DataFrame, batch: int) -> None:
-        """Store one unit's ``day, topic, count`` rows under its batch number."""
-        rows = partial.select("topic", "count", "day", F.lit(batch).cast("bigint").alias("batch"))
+        """Store one unit's ``day, topic, count`` rows under its batch number.
+
+        Rows are gathered by day first, so that a day gets one file, or a few if it is large.
+        """
+        rows = partial.select("topic", "count", "day", F.lit(batch).cast("bigint").alias("batch")).hint("rebalance", F.col("day"))
         overwrite_partitions(rows, self.counts_path, ["day", "batch"])
 
     def counts(self, spark: SparkSession) -> DataFrame | None:

@@ -22,8 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from buzzboard.functions.dates import segment_time, strict_day
 from buzzboard.operators.counting import daily_mentions, daily_records, line_records
 from buzzboard.sources.feed import FEED_COLUMNS, scan_typed
-from buzzboard.sources.sinks import read_if_exists
-from buzzboard.streaming.boards import DailyBoardTable, overwrite_partitions
+from buzzboard.sources.sinks import overwrite_partitions, read_if_exists
+from buzzboard.streaming.boards import DailyBoardTable
 
 RECORD_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in FEED_COLUMNS]

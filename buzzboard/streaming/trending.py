@@ -15,8 +15,7 @@ from buzzboard.functions.dates import epoch_seconds
 from buzzboard.operators.counting import explode_mentions
 from buzzboard.operators.ranking import leaderboards
 from buzzboard.sources.boards import BOARD_SCHEMA
-from buzzboard.sources.sinks import read_if_exists
-from buzzboard.streaming.boards import overwrite_partitions
+from buzzboard.sources.sinks import overwrite_partitions, read_if_exists
 from buzzboard.streaming.feed_stream import RECORD_SCHEMA, record_stream, start
 
 #: The time of a record that closes a feed: later than any other, so that no window stays open.
