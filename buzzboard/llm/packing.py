@@ -138,8 +138,9 @@ def pack_pieces(pieces: DataFrame, most: int = SEQUENCE_TOKENS, open_bins: int =
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` of ``most`` at most.
 
     Pieces, without their tokens, are rebalanced into large partitions; each packs its own
-    sequences, largest pieces first, with ``open_bins`` sequences open. When one more would
-    open, the fullest closes. Sorting makes a repeated task give the same sequences.
+    sequences with ``open_bins`` sequences open. When one more would open, the fullest closes. Pieces
+    come in the order of a hash, so that a repeated task gives the same sequences and short pieces
+    keep coming to fill what long ones leave; only within a batch of rows the longest goes first.
     """
     schema = T.StructType([*pieces.schema, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
@@ -148,13 +149,15 @@ def pack_pieces(pieces: DataFrame, most: int = SEQUENCE_TOKENS, open_bins: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins = OpenBins(most, open_bins)
         for batch in batches:
-            placed = np.array([bins.put(n) for n in batch.column("length").to_pylist()], "int64").reshape(-1, 2)
+            length, placed = batch.column("length").to_numpy(), np.zeros((len(batch), 2), "int64")
+            order = np.argsort(-length, kind="stable")
+            placed[order] = np.array([bins.put(n) for n in length[order].tolist()], "int64").reshape(-1, 2)
             number = placed[:, 0] + (batch.column("partition").to_numpy().astype("int64") << 33)
             kept = [batch.column(c) for c in names]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(number), pa.array(placed[:, 1].copy())], [*names, "sequence_id", "offset"])
 
     dealt = pieces.hint("rebalance").withColumn("partition", F.spark_partition_id())
-    return dealt.sortWithinPartitions(F.desc("length"), "doc_id", "piece").mapInArrow(pack, schema)
+    return dealt.sortWithinPartitions(F.xxhash64(*names), "length").mapInArrow(pack, schema)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from buzzboard.llm.packing import ChunkTokenizer, OpenBins, default_tokenizer, pack_documents, pieces_of
+from buzzboard.llm.packing import ChunkTokenizer, OpenBins, default_tokenizer, pack_documents, pack_pieces, pieces_of
 from tests.llm.tables import documents, prose
 
 TEXTS = ["", " ", "a  b\n\n c\t\n d", "x  y", "<|endoftext|> end<|endoftext|>", "don't  stop!!\r\n1234 ÄÖ", "\n\n\n", "a \n b", "é" * 50]
@@ -41,6 +41,37 @@ def test_fullest_bin_closes_first():
     assert bins.put(2) == (2, 8)
 
 
+def test_bins_match_a_plain_search():
+    rng = random.Random(5)
+    bins, plain = OpenBins(100, 7), []
+    for _ in range(3000):
+        length = rng.randint(1, 100)
+        number, offset = bins.put(length)
+        fitting = [free for free, _ in plain if free >= length]
+        if not fitting:
+            assert offset == 0 and number == bins.made - 1
+            plain.append((100, number))
+        best = min(fitting, default=100)
+        assert (best, number) in plain and offset == 100 - best
+        plain.remove((best, number))
+        if best > length:
+            if len(plain) == 7:
+                fullest = min(free for free, _ in plain)
+                still_open = {(f, n) for f, stack in enumerate(bins.bins) for n in stack} - {(best - length, number)}
+                plain.remove(next(x for x in plain if x[0] == fullest and x not in still_open))
+            plain.append((best - length, number))
+
+
+def test_many_pieces_waste_little(spark):
+    length = "cast(case when id % 9 = 0 then 2048 else 1 + pow(2, 11 * rand(3)) end as bigint)"
+    pieces = spark.range(250_000).selectExpr("id as doc_id", "0 as piece", f"least({length}, 2048) as length").coalesce(1)
+    pieces = pieces.checkpoint()
+    total, sequences = (
+        pack_pieces(pieces).selectExpr("sum(length)", "count(distinct sequence_id)").first()
+    )
+    assert sequences <= 1.02 * total / 2048
+
+
 def test_round_trip(spark, tokenizer):
     rng = random.Random(3)
     rows = [(i, t) for i, t in enumerate([*TEXTS, None])]
