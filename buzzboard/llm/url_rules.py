@@ -69,19 +69,14 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.concat(part(host, r"\.", "host:"), part(path, "/", "path:"))))
 
 
-def mine_rules(
-    urls: DataFrame, min_support: float, min_confidence: float, max_tokens: int = 16
-) -> DataFrame:
+def mine_rules(urls: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Token combinations that come with a block: ``tokens``, ``confidence`` and the ``rarest`` token.
 
-    ``urls`` has ``tokens`` and ``blocked``. Repeated urls count once. A url lends its first
-    ``max_tokens`` tokens to mining, which bounds the number of combinations; matching
-    uses all tokens. Without a blocked url there are no rules.
+    ``urls`` has ``tokens`` and ``blocked``. Repeated urls count once, with all of their tokens; the
+    support bound keeps rare tokens out of combinations. Without a blocked url there are no rules.
     """
-    items = F.slice("tokens", 1, max_tokens)
-    baskets = urls.select(
-        F.when(F.col("blocked"), F.array_append(items, F.lit(BLOCKED))).otherwise(items).alias("items"), "tokens"
-    ).distinct()
+    items = F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens"))
+    baskets = urls.select(items.alias("items")).distinct()
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     rules = model.associationRules.where(F.col("consequent") == F.array(F.lit(BLOCKED))).select(
         F.monotonically_increasing_id().alias("rule"), F.col("antecedent").alias("tokens"), "confidence"
