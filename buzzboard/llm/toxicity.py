@@ -23,7 +23,7 @@ from buzzboard.llm.features import BUCKETS, word_presence
 from buzzboard.llm.linear import SparseRows, evidence, fit_logistic, sigmoid
 from buzzboard.llm.training import featured, training_rows
 
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 20_000
 MOST_VOTERS = 512
 MIN_FIRES = 3
 MIN_LIFT = 5.0
@@ -54,17 +54,18 @@ def label_model(votes: np.ndarray, given: np.ndarray) -> np.ndarray:
     chance = 0.05 + 0.9 * given
     for _ in range(ROUNDS):
         total = np.array([(1 - chance).sum(), chance.sum()])
-        fires = np.stack([(1 - chance) @ votes, chance @ votes])
+        sides = np.stack([1 - chance, chance]).astype("f4")  # as the votes, which would be copied otherwise
+        fires = (sides @ votes).astype("f8")
         rate = (fires + np.array([[0.02], [0.1]])) / (total[:, None] + 1)
         spread = np.sqrt(rate[1] * (1 - rate[1]))
-        together = (votes * chance[:, None]).T @ votes / max(1.0, total[1]) - np.outer(rate[1], rate[1])
+        together = (votes * sides[1][:, None]).T @ votes / max(1.0, total[1]) - np.outer(rate[1], rate[1])
         alike = np.clip(together / np.maximum(np.outer(spread, spread), 1e-6), 0, 1)
         np.fill_diagonal(alike, 1)
         weight = 1 / np.where(alike > 0.2, alike, 0).sum(axis=0)
         wrong = ((given * (1 - chance)).sum() + 1) / (total[0] + 2), (((1 - given) * chance).sum() + 1) / (total[1] + 2)
         label = np.where(given == 1, np.log((1 - wrong[1]) / wrong[0]), np.log(wrong[1] / (1 - wrong[0])))
         fired, silent = np.log(rate[1] / rate[0]) * weight, np.log((1 - rate[1]) / (1 - rate[0])) * weight
-        chance = sigmoid(np.log((total[1] + 1) / (total[0] + 1)) + label + votes @ (fired - silent) + silent.sum())
+        chance = sigmoid(np.log((total[1] + 1) / (total[0] + 1)) + label + votes @ (fired - silent).astype("f4") + silent.sum())
     return chance
 
 
