@@ -94,11 +94,13 @@ def grow(values: np.ndarray, leaf_rows: int, radius: int, numbers: Iterator[int]
     return Node(vantage=vantage, boundary=boundary, near=sides[0], far=sides[1])
 
 
-def shards(root: Node, values: np.ndarray, radius: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def shards(root: Node, values: np.ndarray, radius: int, whole: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each shard, the positions of the values that live in it and of those that visit it.
 
-    Only the near side visits across a boundary, so that a pair meets once. A shard that a
-    dense region fills beyond its size is dealt into parts, which earlier parts visit.
+    Only the near side visits across a boundary, so that a pair meets once. A shard that a dense
+    region fills beyond its size is dealt into parts by the ``whole`` fingerprints, so that equal
+    values are spread as well. Every two parts meet in a shard of their own; each holds two parts at most
+    beside its visitors.
     """
     stack = [(root, np.arange(len(values)), np.arange(0))]
     while stack:
@@ -106,9 +108,12 @@ def shards(root: Node, values: np.ndarray, radius: int) -> Iterator[tuple[int, n
         if not len(home) and not len(guests):
             continue
         if node.near is None:
-            part = home % node.parts if node.parts == 1 else values_part(values[home], node.parts)
+            part = fingerprint_part(whole[home], node.parts)
             for k in range(node.parts):
-                yield node.shard + k * (1 << 24), home[part == k], np.concatenate([guests, home[part < k]])
+                own = home[part == k]
+                yield node.shard + ((k * node.parts + k) << 24), own, guests
+                for other in range(k if len(home) else 0):
+                    yield node.shard + ((k * node.parts + other) << 24), own, home[part == other]
             continue
         point = np.uint64(node.vantage)
         own = np.bitwise_count(values[home] ^ point).astype("int16")
@@ -119,8 +124,8 @@ def shards(root: Node, values: np.ndarray, radius: int) -> Iterator[tuple[int, n
         stack.append((node.far, home[~near], np.concatenate([home[crossing], guests[other + radius >= node.boundary]])))
 
 
-def values_part(values: np.ndarray, parts: int) -> np.ndarray:
-    return (values * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
+def fingerprint_part(fingerprints: np.ndarray, parts: int) -> np.ndarray:
+    return (fingerprints * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(parts)
 
 
 def spanning_links(home: np.ndarray, guests: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -164,7 +169,9 @@ def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
         for batch in batches:
             own = batch.column(0).to_numpy().view("u8")
             for k, tree in enumerate(trees):
-                for shard, home, guests in shards(tree, own >> np.uint64(k * width) & mask, radius):
+                for shard, home, guests in shards(tree, own >> np.uint64(k * width) & mask, radius, own):
+                    if not len(home) and not len(guests):
+                        continue
                     at = np.concatenate([home, guests])
                     columns = [np.full(len(at), shard), np.arange(len(at)) < len(home), own[at].view("i8")]
                     yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["shard", "home", "fingerprint"])

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import xxhash
 
-from buzzboard.llm.simhash import close_links, drop_near_duplicates, fingerprint, near_duplicates
+from buzzboard.llm.simhash import close_links, drop_near_duplicates, fingerprint, grow, near_duplicates, shards
 from tests.llm.tables import documents, prose
 
 
@@ -84,6 +84,22 @@ def test_every_close_pair_is_connected(spark):
     assert groups(values, [(r.a, r.b) for r in close_links(df).collect()]) == groups(values, pairs)
 
 
+def test_a_large_family_in_one_block_is_compared_in_parts(spark):
+    random_ = np.random.default_rng(8)
+    values = random_.integers(0, 1 << 42, 16000, dtype="u8") << np.uint64(22)
+    for bit in range(3):
+        near = values[bit * 4000 : bit * 4000 + 2000] ^ np.uint64(1 << 30 + bit) ^ np.uint64(1 << 50 + bit)
+        values = np.concatenate([values, near])
+    values = np.unique(values)
+    pairs = [(k, j + k + 1) for k in range(len(values)) for j in np.flatnonzero(np.bitwise_count(values[k + 1 :] ^ values[k]) <= 4)]
+    df = spark.createDataFrame([(int(v),) for v in values.view("i8")], "fingerprint long")
+    links = [(r.a % (1 << 64), r.b % (1 << 64)) for r in close_links(df).collect()]
+    assert len(pairs) >= 6000 and groups(values, links) == groups(values, [(int(values[a]), int(values[b])) for a, b in pairs])
+    low = values & np.uint64((1 << 22) - 1)
+    sizes = [len(home) + len(guests) for _, home, guests in shards(grow(low, 512, 1, iter(range(9)), random_), low, 1, values)]
+    assert sum(sizes) > len(values) and max(sizes) < 3 * 4 * 512
+
+
 def test_empty_table_and_long_text(spark):
     assert near_duplicates(documents(spark, [])).count() == 0
     text = prose(random.Random(1), 70000)
