@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +21,7 @@ from buzzboard.llm.common import bounded_sample, held_out, read_table, stored
 
 UNKNOWN = "und"
 SAMPLE_ROWS = 20_000
+#: Words and n-grams that the model keeps of each language.
 MOST_WORDS = 40_000
 MOST_GRAMS = 40_000
 MIN_COUNT = 3
@@ -91,10 +92,15 @@ class LanguageModel:
 
 
 def _frequent(counted: DataFrame, most: int) -> list[tuple[str, str, int]]:
-    """Counts by language of the ``most`` most frequent texts found ``MIN_COUNT`` times or more."""
-    total = counted.groupBy("token").agg(F.sum("n").alias("total")).where(F.col("total") >= MIN_COUNT)
-    top = total.orderBy(F.desc("total"), "token").limit(most)
-    found = counted.join(F.broadcast(top), "token").select("token", "lang", "n").toPandas()
+    """Counts by language of texts found ``MIN_COUNT`` times or more: the ``most`` most frequent of each language.
+
+    So a language with few texts keeps its words beside one with many. The sample that was
+    counted bounds their number.
+    """
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "token"))
+    often = counted.groupBy("token").agg(F.sum("n").alias("total")).where(F.col("total") >= MIN_COUNT)
+    top = counted.withColumn("place", place).where(F.col("place") <= most).select("token").distinct()
+    found = counted.join(often.join(top, "token", "left_semi"), "token").select("token", "lang", "n").toPandas()
     return list(found.itertuples(index=False, name=None))
 
 
@@ -136,9 +142,15 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-    """Documents whose language the model tells with ``min_score`` or more, with the columns of ``docs``."""
-    found = with_language(docs, fit_languages(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(docs.columns)
+    """The rows of ``docs`` whose language the model tells with ``min_score`` or more, unchanged."""
+    model = fit_languages(docs)
+
+    def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = map(model.predict, batch.column("text").to_pylist())
+            yield batch.filter(pa.array([language != UNKNOWN and score >= min_score for language, score in found], pa.bool_()))
+
+    return docs.mapInArrow(identified, docs.schema)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
