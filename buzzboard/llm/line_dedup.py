@@ -6,16 +6,10 @@ mostly share one, and equal passages always do. Passages whose key only one docu
 are left out. Where all holders of a key agree on all passages around it, the first of them
 is the first holder of each; elsewhere the first holder of every single passage is looked
 up. The first holder of a passage keeps it, and it is deleted from all later documents.
-
-``repeated_lines`` compares two single texts by lines, aligned as patience diff does: runs that
-occur once on both sides and keep their order are the anchors, each grows while lines
-agree, and what lies outside is aligned again.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cache
 
@@ -86,69 +80,6 @@ def stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray
     return keys[edges], span_hashes(words, edges, np.append(edges[1:], len(keys))[: len(edges)] + min_words - 1)
 
 
-def runs(lines: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each line, the hash and end of the shortest run from there with ``min_words`` words.
-
-    Lines too near the end for such a run have none; they come last and are left out.
-    """
-    upto = np.cumsum(words)
-    ends = np.searchsorted(upto, upto - words + min_words) + 1
-    ends = ends[ends <= len(lines)]
-    return span_hashes(lines, np.arange(len(ends)), ends), ends
-
-
-def longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest selection of pairs, ordered by their first number, whose second numbers rise."""
-    lowest: list[int] = []
-    last: list[int] = []
-    back: list[int] = []
-    for k, (_, j) in enumerate(pairs):
-        n = bisect_left(lowest, j)
-        lowest[n : n + 1], last[n : n + 1] = [j], [k]
-        back.append(last[n - 1] if n else -1)
-    found, k = [], last[-1] if last else -1
-    while k >= 0:
-        found.append(pairs[k])
-        k = back[k]
-    return found[::-1]
-
-
-def anchors(places: dict[int, list[int]], later: list[int], open_at: list[int]) -> list[tuple[int, int]]:
-    """Equal runs in the same order on both sides: those that occur once, else the first of each."""
-    times = Counter(later[j] for j in open_at)
-    once = [j for j in open_at if times[later[j]] == 1 and len(places[later[j]]) == 1]
-    return longest_rising(sorted((places[later[j]][0], j) for j in once or {later[j]: j for j in reversed(open_at)}.values()))
-
-
-def repeated_lines(
-    earlier: np.ndarray, earlier_words: np.ndarray, later: np.ndarray, later_words: np.ndarray, min_words: int = MIN_WORDS
-) -> np.ndarray:
-    """Which of the ``later`` lines lie in a block of at least ``min_words`` words that ``earlier`` has too."""
-    keys_a, _ = runs(earlier, earlier_words, min_words)
-    keys_b, ends = runs(later, later_words, min_words)
-    places = defaultdict(list)
-    for i in np.flatnonzero(np.isin(keys_a, keys_b)).tolist():
-        places[int(keys_a[i])].append(i)
-    open_at = np.flatnonzero(np.isin(keys_b, keys_a))
-    a, b, keys, stops, covered = earlier.tolist(), later.tolist(), keys_b.tolist(), ends.tolist(), np.zeros(len(later), bool)
-    while len(open_at):
-        first = last = 0
-        for i, j in anchors(places, keys, open_at.tolist()):
-            if first <= j and stops[j] <= last or covered[j : stops[j]].all():
-                continue
-            start = 0
-            while i > start and j > start and a[i - start - 1] == b[j - start - 1]:
-                start += 1
-            stop = 0
-            while i + stop < len(a) and j + stop < len(b) and a[i + stop] == b[j + stop]:
-                stop += 1
-            first, last = j - start, j + stop
-            covered[first:last] = True
-        missing = np.concatenate([[0], np.cumsum(~covered)])
-        open_at = open_at[missing[ends[open_at]] > missing[open_at]]
-    return covered
-
-
 def without_words(text: bytes, gone: np.ndarray) -> tuple[bytes, list[int]]:
     """The text less the words marked in ``gone``, and the places of the lines that held them.
 
@@ -169,16 +100,6 @@ def without_words(text: bytes, gone: np.ndarray) -> tuple[bytes, list[int]]:
     return rest if rest.strip(SPACES) else b"", cut
 
 
-def settled(df: DataFrame, name: str) -> DataFrame:
-    """As ``stored``; shuffle files that only this step needed do not wait on disk for the steps after it.
-
-    Spark deletes them once the plan that made them is collected as garbage.
-    """
-    found = stored(df, name)
-    df.sparkSession._jvm.System.gc()
-    return found
-
-
 def keyed_stretches(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``key`` and the hash ``stretch`` of all stretches of all texts."""
     schema = T.StructType([texts.schema["doc_id"], *(T.StructField(name, T.LongType()) for name in ("key", "stretch"))])
@@ -211,7 +132,7 @@ def likely_overlapping(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame
         F.collect_set(repeated).alias("repeated"), F.collect_set(F.when(~F.col("alike"), F.col("key"))).alias("keys")
     )
     found = found.where((F.size("repeated") > 0) | (F.size("keys") > 0))
-    return texts.join(settled(found, "shared-keys"), "doc_id").withColumn("version", F.xxhash64("text"))
+    return texts.join(stored(found, "shared-keys"), "doc_id").withColumn("version", F.xxhash64("text"))
 
 
 def traced_passages(texts: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -241,8 +162,8 @@ def repeated_passages(passages: DataFrame) -> DataFrame:
 
 def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """``doc_id``, ``version``, the ``rest`` of the text and the ``removed_lines`` of every document that repeats an earlier one."""
-    texts = settled(likely_overlapping(docs, min_words), "overlapping-texts")
-    runs = settled(repeated_passages(stored(traced_passages(texts, min_words), "passages")), "repeated-passages")
+    texts = stored(likely_overlapping(docs, min_words), "overlapping-texts")
+    runs = stored(repeated_passages(stored(traced_passages(texts, min_words), "passages")), "repeated-passages")
     found = texts.drop("keys").join(runs, "doc_id", "left").withColumn("runs", F.coalesce("runs", F.array().cast("array<bigint>")))
     added = {"rest": T.StringType(), "removed_lines": T.ArrayType(T.IntegerType())}
     schema = T.StructType(
@@ -266,21 +187,23 @@ def without_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     found = found.where((F.size("repeated") > 0) | (F.size("runs") > 0)).select("doc_id", "version", "text", "repeated", "runs")
     cut = found.mapInArrow(shortened, schema).where(F.size("removed_lines") > 0)
-    return settled(cut.dropDuplicates(["doc_id", "version"]), "shortened-texts")
+    return stored(cut.dropDuplicates(["doc_id", "version"]), "shortened-texts")
 
 
-def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents with their ``text`` less the repeated passages; ``removed_lines`` has the places of the lines they were cut from.
+def remove_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, places: str = "removed_lines") -> DataFrame:
+    """The documents with their ``text`` less the repeated passages; ``places`` names a column with the places of the lines they were cut from.
 
     A passage may start and end within a line, which then keeps its other words. Documents are
     ordered by ``doc_id``. Rows without an id, and rows that share an id, are not compared
     with each other. Null and empty texts stay; a text of which nothing but blank lines
-    would be left becomes empty. ``removed_lines`` is null where nothing was removed.
+    would be left becomes empty. The places are null where nothing was removed; a column of ``docs`` with
+    their name is replaced.
     """
-    whole = docs.drop("removed_lines").select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("version"))
+    whole = docs.drop(places).select(F.struct("*").alias("document"), "doc_id", F.xxhash64("text").alias("version"))
     cut = whole.join(without_repeats(docs, min_words), ["doc_id", "version"], "left")
     text = F.when(F.col("removed_lines").isNull(), F.col("document.text")).otherwise(F.col("rest"))
-    return cut.select(F.col("document").withField("text", text).alias("document"), "removed_lines").select("document.*", "removed_lines")
+    cut = cut.select(F.col("document").withField("text", text).alias("document"), F.col("removed_lines").alias(places))
+    return cut.select("document.*", places)
 
 
 def line_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
