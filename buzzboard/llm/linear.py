@@ -3,35 +3,55 @@
 from __future__ import annotations
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from copy import copy
 
 import numpy as np
 
 from buzzboard.llm.features import BUCKETS
 
+ENTRIES_AT_ONCE = 1 << 20
+
 
 class SparseRows:
     """Rows of hashed features: bucket numbers with values."""
 
     def __init__(self, columns: list[np.ndarray], values: list[np.ndarray]):
         self.size = len(columns)
-        self.row = np.repeat(np.arange(self.size), [len(c) for c in columns])
-        self.column = np.concatenate([*columns, np.zeros(0, "i4")]).astype("i4")
-        self.value = np.concatenate([*values, np.zeros(0, "f4")]).astype("f4")
+        self.row = np.repeat(np.arange(self.size, dtype="i4"), [len(c) for c in columns])
+        self.column = np.concatenate([*columns, np.zeros(0, "i4")]).astype("i4", copy=False)
+        self.value = np.concatenate([*values, np.zeros(0, "f4")]).astype("f4", copy=False)
+
+    def parts(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, columns and values of some entries at a time, which bounds what sums over all need."""
+        for at in range(0, len(self.row), ENTRIES_AT_ONCE):
+            part = slice(at, at + ENTRIES_AT_ONCE)
+            yield self.row[part], self.column[part], self.value[part]
 
     def scaled(self, factors: np.ndarray) -> SparseRows:
         """The same rows with every value times its bucket's factor."""
         other = copy(self)
-        other.value = (self.value * factors[self.column]).astype("f4")
+        other.value = self.value * factors.astype("f4")[self.column]
         return other
 
     def times(self, weights: np.ndarray) -> np.ndarray:
-        return np.bincount(self.row, self.value * weights[self.column], self.size)
+        total = np.zeros(self.size)
+        for row, column, value in self.parts():
+            # Entries are ordered by row, so that a part adds to a few rows in a row.
+            first, last = int(row[0]), int(row[-1]) + 1
+            total[first:last] += np.bincount(row - first, value * weights[column], last - first)
+        return total
 
     def summed(self, factors: np.ndarray) -> np.ndarray:
         """For each bucket, the sum of its values times the rows' factors."""
-        return np.bincount(self.column, self.value * factors[self.row], BUCKETS)
+        total = np.zeros(BUCKETS)
+        for row, column, value in self.parts():
+            total += np.bincount(column, value * factors[row], BUCKETS)
+        return total
+
+    def found(self) -> np.ndarray:
+        """For each bucket, how many rows have it."""
+        return sum((np.bincount(column, minlength=BUCKETS) for _, column, _ in self.parts()), np.zeros(BUCKETS, "i8"))
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -80,7 +100,7 @@ def evidence(rows: SparseRows, label: np.ndarray) -> np.ndarray:
     """
     found = [rows.summed(share) for share in (label, 1 - label)]
     ratio = np.log((found[0] + 0.2) / (label.sum() + 1)) - np.log((found[1] + 0.2) / ((1 - label).sum() + 1))
-    return np.where(np.bincount(rows.column, minlength=BUCKETS) > 1, np.abs(ratio), 0)
+    return np.where(rows.found() > 1, np.abs(ratio), 0)
 
 
 def fit_logistic(rows: SparseRows, label: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:

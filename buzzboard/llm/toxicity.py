@@ -75,8 +75,9 @@ def fit_toxicity(rows: SparseRows, toxic: np.ndarray) -> tuple[np.ndarray, float
     number = np.full(BUCKETS, -1)
     number[voters] = np.arange(len(voters))
     votes = np.zeros((rows.size, len(voters)), "f4")
-    fired = number[rows.column] >= 0
-    votes[rows.row[fired], number[rows.column[fired]]] = 1
+    for row, column, _ in rows.parts():
+        fired = number[column] >= 0
+        votes[row[fired], number[column[fired]]] = 1
     chance = label_model(votes, toxic)
     scale = evidence(rows, chance)
     weights, bias = fit_logistic(rows.scaled(scale), chance, PENALTY)

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from buzzboard.llm import linear
 from buzzboard.llm.features import Characters
 from buzzboard.llm.grading import document_grades
 from buzzboard.llm.language import document_languages, keep_identified
@@ -100,3 +101,30 @@ def test_minimizer_finds_the_minimum():
     scale = np.array([1.0, 30.0, 0.2])
     found = minimize(lambda x: (float(scale @ (x - 3) ** 2), 2 * scale * (x - 3)), np.zeros(3))
     assert np.allclose(found, 3, atol=0.02)
+
+
+def test_sums_and_slopes_match_plain_ones(monkeypatch):
+    """Sums over few entries at a time against a full matrix, and the fit's slope against finite differences."""
+    monkeypatch.setattr(linear, "ENTRIES_AT_ONCE", 7)
+    random = np.random.default_rng(3)
+    columns = [np.unique(random.integers(0, 30, random.integers(0, 9))).astype("i4") for _ in range(40)]
+    rows = linear.SparseRows(columns, [random.random(len(c), "f4") for c in columns])
+    full = np.zeros((40, linear.BUCKETS))
+    full[rows.row, rows.column] = rows.value
+    weights, factors = random.random(linear.BUCKETS), random.random(40)
+    assert np.allclose(rows.times(weights), full @ weights) and np.allclose(rows.summed(factors), factors @ full)
+    assert (rows.found() == (full > 0).sum(axis=0)).all()
+    label = (random.random(40) < 0.4).astype("f8")
+    weights, bias = linear.fit_logistic(rows, label, 1.0)
+
+    def loss(w, b):
+        x = full @ w + b
+        return (np.logaddexp(0, x) - label * x).sum() + w @ w / 2
+
+    lowest = loss(weights, bias)
+    for bucket in [*range(30), None]:
+        for step in (-0.05, 0.05):
+            moved = weights.astype("f8")
+            if bucket is not None:
+                moved[bucket] += step
+            assert loss(moved, bias + step * (bucket is None)) > lowest
