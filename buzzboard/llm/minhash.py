@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from buzzboard.llm.common import WORD, read_table
+from buzzboard.llm.common import WORD, bounded_sample, read_table
 
 SHINGLE_WORDS = 5
 BINS = 256
@@ -95,24 +95,35 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest((1 - apart / BINS - chance) / (1 - chance), F.lit(0.0))
 
 
-def with_next(docs: DataFrame, columns: list[str], bucket_rows: int = 4096) -> DataFrame:
+def _at_most(value: Column, ascending: Column) -> Column:
+    """How many elements of an array in ascending order are ``value`` or less, by binary search."""
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(31))))
+    further = lambda at, step: F.get(ascending, at + step - 1) <= value
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(further(at, step), at + step).otherwise(at))
+
+
+def with_next(docs: DataFrame, columns: list[str], buckets: int | None = None) -> DataFrame:
     """``doc_id``, ``columns``, and each as ``next_<column>`` from the next higher ``doc_id``; the first follows the last.
 
-    Rows without an id have no place in the order and are left out.
+    Rows without an id have no place in the order and are left out. Rows with the same id follow one another.
 
-    Ids are divided at values that occur, into buckets of about ``bucket_rows`` rows. The first
-    document of a bucket also visits the bucket before it, so that each bucket is complete.
+    The order is divided into about ``buckets`` ranges of ids, by default four for each shuffle
+    partition. They start at documents chosen by a hash of the id, so their sizes are alike however the ids are
+    spread. The first document of a bucket also visits the bucket before it, which is then complete.
     """
     ids = docs.select("doc_id", *columns).where(F.col("doc_id").isNotNull())
-    buckets = max(1, ids.count() // bucket_rows)
-    cuts = ids.agg(F.percentile_approx("doc_id", [k / buckets for k in range(buckets)], 100 * buckets)).first()[0] or []
-    lowest = ids.agg(F.min("doc_id")).first()[0]
-    cuts = sorted({lowest, *cuts} - {None})
-    starts = F.array(*map(F.lit, cuts)).cast("array<bigint>")
-    own = F.size(F.filter(starts, lambda x: x <= F.col("doc_id")))
-    before = F.when(own == 1, len(cuts)).otherwise(own - 1)
-    homes = F.when(F.array_contains(starts, F.col("doc_id")), F.array(own, before)).otherwise(F.array(own))
-    placed = ids.select("*", F.posexplode(homes).alias("guest", "bucket"))
+    buckets = buckets or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    firsts = bounded_sample(ids.select("doc_id"), buckets, "doc_id").union(ids.agg(F.min("doc_id")))
+    starts = firsts.agg(F.sort_array(F.collect_set("doc_id"))).scalar()
+
+    def homes(starts: Column) -> Column:
+        own = _at_most(F.col("doc_id"), starts)
+        before = lambda own: F.when(own == 1, F.size(starts)).otherwise(own - 1)
+        is_first = lambda own: F.get(starts, own - 1) == F.col("doc_id")
+        return _let(own, lambda own: F.when(is_first(own), F.array(own, before(own))).otherwise(F.array(own)))
+
+    divided = ids.withColumn("starts", starts)
+    placed = divided.select(*ids.columns, F.posexplode(_let(F.col("starts"), homes)).alias("guest", "bucket"))
     order = Window.partitionBy("bucket").orderBy("guest", "doc_id")
     return placed.withColumns({f"next_{c}": F.lead(c).over(order) for c in columns}).where("guest = 0").drop("guest", "bucket")
 

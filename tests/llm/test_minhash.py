@@ -1,8 +1,9 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from buzzboard.llm.minhash import edited_likeness, fingerprint, likeness
+from buzzboard.llm.minhash import edited_likeness, fingerprint, likeness, with_next
 from tests.llm.tables import documents, prose, write
 
 
@@ -48,11 +49,17 @@ def test_edited_text_comes_from_the_next_document(spark, scratch):
     assert len(found[0].fingerprint) == 256
 
 
-def test_buckets_of_many_rows_meet(spark):
-    from buzzboard.llm.minhash import with_next
-
-    docs = spark.range(0, 5000, 7).select(F.col("id").alias("doc_id"), F.col("id").alias("value"))
-    found = {r.doc_id: r.next_value for r in with_next(docs, ["value"], bucket_rows=50).collect()}
-    ids = list(range(0, 5000, 7))
+@pytest.mark.parametrize("buckets", [1, 40, None, 5000])
+def test_buckets_of_many_rows_meet(spark, buckets):
+    ids = [*range(0, 5000, 7), *range(10**12, 10**12 + 300), 2**62]
+    docs = spark.createDataFrame([(i, i) for i in ids] + [(None, 1)], "doc_id long, value long")
+    found = {r.doc_id: r.next_value for r in with_next(docs, ["value"], buckets).collect()}
     assert found == dict(zip(ids, [*ids[1:], 0]))
-    assert with_next(docs.limit(0), ["value"]).count() == 0
+    assert with_next(docs.limit(0), ["value"], buckets).count() == 0
+
+
+def test_repeated_ids_follow_one_another(spark):
+    docs = spark.createDataFrame([(1, "a"), (1, "b"), (5, "c"), (5, "d"), (9, "e")], "doc_id long, value string")
+    found = {r.value: r.next_value for r in with_next(docs, ["value"]).collect()}
+    assert sorted(found) == list("abcde") == sorted(found.values())
+    assert {found["a"], found["b"]} & set("cd") and found["e"] in "ab"
