@@ -91,6 +91,7 @@ JOBS = {
     "topic_rank_history": history.topic_rank_history,
     "topic_streaks": history.topic_streaks,
     "topic_day_over_day": history.topic_day_over_day,
+    "topic_lifecycle": history.topic_lifecycle,
     "approx_daily_topic_cardinality": approximate.approx_daily_topic_cardinality,
     "approx_record_size_quantiles": approximate.approx_record_size_quantiles,
     "approx_daily_heavy_hitters": approximate.approx_daily_heavy_hitters,

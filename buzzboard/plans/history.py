@@ -74,3 +74,32 @@ def topic_day_over_day(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
         "prev_count",
         (F.col("count") - F.col("prev_count")).alias("change"),
     )
+
+
+def topic_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each topic's mentions decay after its peak, to tell lasting stories from one-day ones.
+
+    The peak is the day with the most mentions, the first on a tie. ``lasted_days`` counts the days in a
+    row, from the peak on, with more than half of the peak's mentions; a story still running
+    when the feed ends has its days so far. ``later_share`` is the part of the topic's mentions that
+    came after the peak. All steps work on a topic's days, which the calendar bounds, in one
+    partitioning by topic.
+    """
+    of_topic = Window.partitionBy("topic")
+    counts = daily_mentions(tables.feed_records(spark, data_dir))
+    # The least of these pairs has the greatest count and, on a tie, the first day.
+    peak = F.min(F.struct((-F.col("count")).alias("fewer"), "day")).over(of_topic)
+    days = counts.withColumn("peak", peak).select(
+        "topic", "day", "count", F.col("peak.day").alias("peak_date"), (-F.col("peak.fewer")).alias("peak_mentions")
+    )
+    high = (F.col("day") >= F.col("peak_date")) & (2 * F.col("count") > F.col("peak_mentions"))
+    # Of the high days, those of the first unbroken row lie as far from the peak as high days came before them.
+    before = F.count(F.when(high, 1)).over(of_topic.orderBy("day")) - 1
+    running = high & (F.datediff("day", "peak_date") == before)
+    later = F.sum(F.when(F.col("day") > F.col("peak_date"), F.col("count")).otherwise(0))
+    return days.withColumn("running", running).groupBy("topic", "peak_date", "peak_mentions").agg(
+        F.count(F.when(F.col("running"), 1)).alias("lasted_days"),
+        F.sum("count").alias("mentions"),
+        (later / F.sum("count")).alias("later_share"),
+        F.max("day").alias("last_date"),
+    )

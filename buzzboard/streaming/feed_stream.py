@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from buzzboard.functions.dates import segment_time, strict_day
 from buzzboard.operators.counting import daily_mentions, daily_records, line_records
@@ -58,23 +58,21 @@ def line_stream(
     return reader.parquet(landing)
 
 
-def start(
-    stream: DataFrame,
-    handler: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    available_now: bool = True,
-    interval: str = "15 minutes",
+def start_writer(
+    writer: DataStreamWriter, checkpoint: str, available_now: bool = True, interval: str = "15 minutes"
 ) -> StreamingQuery:
-    """Run ``handler`` on every micro-batch, with progress kept in ``checkpoint``.
+    """Start ``writer`` with its progress kept in ``checkpoint``.
 
     ``available_now`` processes everything that has landed and stops (a catch-up or
     scheduled run); otherwise the query keeps running, triggering every ``interval``.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval
-    )
-    return writer.start()
+    trigger = {"availableNow": True} if available_now else {"processingTime": interval}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, **options) -> StreamingQuery:
+    """Run ``handler`` on every micro-batch; ``options`` are those of ``start_writer``."""
+    return start_writer(stream.writeStream.foreachBatch(handler), checkpoint, **options)
 
 
 def mention_counts_stream(

@@ -6,7 +6,7 @@
 Without ``--continuous`` the job processes every file that has landed and stops (a
 scheduled catch-up run); with it the query keeps running, triggering every
 ``--interval``. ``late-aware-boards --close-all`` closes the remaining days when the
-feed has ended.
+feed has ended. ``fresh-feed --backfill`` then adds files that came too late for the stream.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from buzzboard.streaming import feed_stream
+from buzzboard.streaming import feed_stream, fresh_feed, trending
 
 STREAMS = {
     "mention-counts": feed_stream.mention_counts_stream,
@@ -23,6 +23,8 @@ STREAMS = {
     "record-boards": feed_stream.record_boards_stream,
     "late-aware-boards": feed_stream.late_aware_boards_stream,
     "segment-ingest": feed_stream.segment_ingest_stream,
+    "fresh-feed": fresh_feed.fresh_feed_stream,
+    "trending-topics": trending.trending_stream,
 }
 
 
@@ -36,6 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--continuous", action="store_true", help="keep running")
     parser.add_argument("--interval", default="15 minutes", help="trigger interval")
     parser.add_argument("--close-all", action="store_true", help="late-aware-boards: feed ended")
+    parser.add_argument("--backfill", action="store_true", help="fresh-feed: add files that came too late")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"buzzboard-{args.job}").getOrCreate()
     query, state = STREAMS[args.job](
@@ -50,6 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     query.awaitTermination()
     if args.close_all and hasattr(state, "close_all"):
         state.close_all(spark)
+    if args.backfill and hasattr(state, "backfill"):
+        state.backfill(spark)
 
 
 if __name__ == "__main__":
