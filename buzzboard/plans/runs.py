@@ -40,7 +40,7 @@ def incremental_daily_refresh(
     """A first run over segment files up to ``cutoff``, then a refresh with the rest.
 
     The refresh recomputes only the days the new files touch (late records included)
-    and replaces those day partitions of the leaderboard table.
+    and puts their new boards in the place of the old ones.
     """
     records = tables.feed_records(spark, data_dir)
     job = IncrementalDailyBoards(root or fresh_dir(spark, "incremental"))

@@ -5,12 +5,17 @@ whatever files are not in it, however late they arrive and wherever their names
 Partial counts are written first, under the id of the attempt; a commit then logs the
 attempt with its file names. Readers trust only logged attempts, so a stop at any point
 leaves files that nothing reads - never a file counted twice or skipped.
+
+Attempts add up over time. ``compact`` sums them into one, which a single commit puts in the place of
+all; until then readers use the old ones. The folders it replaces are never read again, and
+removing them is left to the owner of the storage. One run or compaction works on a folder at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +24,7 @@ from buzzboard.functions.dates import segment_time
 from buzzboard.operators.counting import daily_mentions
 from buzzboard.operators.ranking import global_positions, leaderboards
 from buzzboard.sources.boards import BOARD_SCHEMA
-from buzzboard.sources.sinks import overwrite_partitions, read_if_exists, shared_dir
+from buzzboard.sources.sinks import read_if_exists, shared_dir
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +59,7 @@ class FileCounts:
 
     def __init__(self, root: str):
         self.counts_path = f"{root.rstrip('/')}/counts"
-        self.commits = JsonLog(f"{root.rstrip('/')}/commits", "segment STRING, attempt STRING")
+        self.commits = JsonLog(f"{root.rstrip('/')}/commits", "segment STRING, attempt STRING, level BIGINT")
 
     def pending(self, records: DataFrame) -> DataFrame:
         """Names of the files in ``records`` that no commit names."""
@@ -68,28 +73,54 @@ class FileCounts:
         """
         first, last = files.agg(F.min("segment"), F.max("segment")).first()
         chosen = records.where(F.col("segment").between(first, last)).join(files, "segment", "left_semi")
-        attempt = uuid.uuid4().hex
-        counts = daily_mentions(chosen).repartitionByRange("day", "topic").sortWithinPartitions("day")
-        counts.withColumn("attempt", F.lit(attempt)).write.mode("append").partitionBy("attempt").parquet(self.counts_path)
+        return self._write(daily_mentions(chosen))
+
+    def _write(self, counts: DataFrame) -> str:
+        attempt = f"run-{uuid.uuid4().hex}"
+        rows = counts.repartitionByRange("day", "topic").sortWithinPartitions("day").withColumn("attempt", F.lit(attempt))
+        rows.write.mode("append").partitionBy("attempt").parquet(self.counts_path)
         return attempt
 
-    def commit(self, files: DataFrame, attempt: str) -> None:
-        self.commits.append(files.select("segment", F.lit(attempt).alias("attempt")))
+    def commit(self, files: DataFrame, attempt: str, level: int = 0) -> None:
+        """Make ``attempt`` the one that holds ``files``, in place of those of a lower level."""
+        self.commits.append(files.select("segment", F.lit(attempt).alias("attempt"), F.lit(level).alias("level")))
+
+    def covered(self, spark: SparkSession) -> int:
+        """How many files are committed."""
+        return self.commits.entries(spark).select("segment").distinct().count()
+
+    def attempts(self, spark: SparkSession) -> DataFrame:
+        """Ids of the attempts to read: for each committed file, the one of the highest level."""
+        held = self.commits.entries(spark).groupBy("segment").agg(F.max(F.struct(F.coalesce("level", F.lit(0)), "attempt")).alias("held"))
+        return held.select("held.attempt").distinct()
 
     def read(self, spark: SparkSession, attempt: str | None = None) -> DataFrame:
         """Counts of committed attempts, and of ``attempt`` before its commit."""
         table = read_if_exists(spark, self.counts_path)
         if table is None:
             return spark.createDataFrame([], "day DATE, topic STRING, count BIGINT, attempt STRING")
-        valid = self.commits.entries(spark).select("attempt").distinct()
+        valid = self.attempts(spark)
         if attempt is not None:
             valid = valid.union(spark.createDataFrame([(attempt,)], "attempt STRING"))
         return table.join(valid, "attempt", "left_semi")
 
+    def compact(self, spark: SparkSession, prepare: Callable[[str], None] = lambda attempt: None) -> None:
+        """Sum the counts of all committed attempts into one, ``prepare`` what belongs to it, and commit it in their place."""
+        files = self.commits.entries(spark)
+        level = files.agg(F.max(F.coalesce("level", F.lit(0)))).first()[0]
+        if level is None:
+            return
+        attempt = self._write(_totals(self.read(spark)))
+        prepare(attempt)
+        self.commit(files.select("segment").distinct(), attempt, level + 1)
+
+
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("day", "topic").agg(F.sum("count").cast("bigint").alias("count"))
+
 
 def _boards(counts: DataFrame, k: int) -> DataFrame:
-    totals = counts.groupBy("day", "topic").agg(F.sum("count").cast("bigint").alias("count"))
-    return leaderboards(totals, k, "keep").withColumnRenamed("day", "date").select("date", "result")
+    return leaderboards(_totals(counts), k, "keep").withColumnRenamed("day", "date").select("date", "result")
 
 
 class RestartableDailyBoards:
@@ -132,7 +163,7 @@ class RestartableDailyBoards:
 
     def _version(self, spark: SparkSession) -> tuple[int, str | None]:
         """How many files are committed, and the folder with boards over just these, if finished."""
-        files = self.counts.commits.entries(spark).count()
+        files = self.counts.covered(spark)
         found = self.versions.entries(spark).where(F.col("files") == files).agg(F.max("path")).first()[0]
         return files, found
 
@@ -152,12 +183,12 @@ class RestartableDailyBoards:
 
 
 class IncrementalDailyBoards:
-    """Keep a day-partitioned leaderboard table current as new segment files arrive.
+    """Keep a leaderboard table current as new segment files arrive.
 
     Each run counts the files that no earlier run processed, adds up the stored counts of
-    the days they touch, replaces those days' boards, and then commits the files. The
-    records of earlier files are never read again. A run stopped before its commit is
-    repeated with the same result.
+    the days they touch, writes those days' boards, and then commits the files. From the commit on
+    the new boards take the place of the days' earlier ones. The records of earlier files are
+    never read again. A run stopped before its commit changes nothing and is repeated with the same result.
     """
 
     def __init__(self, root: str, k: int = 10):
@@ -176,19 +207,30 @@ class IncrementalDailyBoards:
             records = records.where(segment_time("segment") <= F.lit(until).cast("timestamp_ntz"))
         shared_dir(spark)
         files = self.counts.pending(records).checkpoint()
-        if files.isEmpty():
+        new = files.count()
+        if not new:
             return
         attempt = self.counts.write(records, files)
         counts = self.counts.read(spark, attempt)
-        # The touched days are bounded by the calendar; as values they prune day folders.
+        # The touched days are bounded by the calendar; as values they let the scan skip files of other days.
         days = [r.day for r in counts.where(F.col("attempt") == attempt).select("day").distinct().collect()]
-        boards = _boards(counts.where(F.col("day").isin(days)), self.k)
-        overwrite_partitions(boards, self.boards_path, ["date"])
+        self._write(_boards(counts.where(F.col("day").isin(days)), self.k), attempt, self.counts.covered(spark) + new)
         self.counts.commit(files, attempt)
         log.info("refreshed %d days", len(days))
 
+    def _write(self, boards: DataFrame, attempt: str, files: int) -> None:
+        """Store boards that ``files`` segment files went into; more files make the newer board."""
+        rows = boards.select("date", "result", F.lit(files).cast("bigint").alias("files"), F.lit(attempt).alias("attempt"))
+        rows.write.mode("append").partitionBy("attempt").parquet(self.boards_path)
+
     def boards(self, spark: SparkSession) -> DataFrame:
+        """``date, result``: the newest committed board of each day."""
         table = read_if_exists(spark, self.boards_path)
         if table is None:
             return spark.createDataFrame([], f"date DATE, result {BOARD_SCHEMA.simpleString()}")
-        return table.select(F.col("date").cast("date").alias("date"), "result")
+        committed = table.join(self.counts.attempts(spark), "attempt", "left_semi")
+        return committed.groupBy("date").agg(F.max_by("result", "files").alias("result"))
+
+    def compact(self, spark: SparkSession) -> None:
+        """Gather the counts and boards of all runs in one folder each, so that readers open few files."""
+        self.counts.compact(spark, lambda attempt: self._write(self.boards(spark), attempt, self.counts.covered(spark)))

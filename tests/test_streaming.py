@@ -1,11 +1,11 @@
 """Streaming, restartable and incremental runs give the batch job's result."""
 
-from pyspark.sql import functions as F
-import pytest
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from buzzboard.plans.leaderboards import mention_boards, record_boards
 from buzzboard.operators.counting import daily_mentions, line_records
@@ -167,6 +167,34 @@ def test_streams_survive_batches_without_valid_rows(spark, scratch):
     assert ingest.table(spark).count() == 0
 
 
+def test_compaction_changes_no_result_before_or_after_its_commit(spark, scratch):
+    records = records_frame(spark)
+    job = IncrementalDailyBoards(f"{scratch}/inc")
+    job.compact(spark)
+    for until in ("2015-02-18 00:15:00", "2015-02-19 00:00:00", "2015-02-21 00:00:00"):
+        job.run(records, until=until)
+    partial = spark_rows(mention_boards(records.where("segment < '20150221000001'")))
+
+    def stopped(attempt):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        job.counts.compact(spark, stopped)
+    assert spark_rows(job.boards(spark)) == partial and job.counts.attempts(spark).count() == 3
+    for _ in range(2):
+        job.compact(spark)
+        assert spark_rows(job.boards(spark)) == partial and job.counts.attempts(spark).count() == 1
+    # Late records change days whose boards were compacted.
+    job.run(records)
+    assert spark_rows(job.boards(spark)) == spark_rows(mention_boards(records))
+
+    restartable = RestartableDailyBoards(f"{scratch}/run", files_per_unit=2, units_per_pass=1)
+    restartable.run(records, max_units=2)
+    restartable.counts.compact(spark)
+    assert restartable.run(records) == 1 and restartable.run(records) == 0
+    assert spark_rows(restartable.published(spark)) == spark_rows(mention_boards(records))
+
+
 def test_late_files_count_in_restartable_and_incremental_runs(spark, scratch):
     """A translated twin and an older file arrive one run after the newest file."""
     records = records_frame(spark)
