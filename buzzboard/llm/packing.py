@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
 import sys
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,13 +23,24 @@ SEQUENCE_TOKENS = 2048
 OPEN_BINS = 4096
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Latin letters. The tokenizer's split pattern never joins them with a following sign, digit or space.
-LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
-#: Spaces and newlines, signs, then letters: texts are cut only where the tokenizer cuts them too.
-CHUNK = re.compile(rf"[ \n]*[^ \n{LATIN}]*[{LATIN}]*")
-#: Other white space next to a space or newline; such texts, and those with added tokens, are tokenized in one piece.
-MIXED_SPACE = re.compile(r"[^\S \n][ \n]")
-CACHED_CHUNKS = 1_000_000
+#: Bytes that may begin a chunk behind a letter (1) and behind anything but white space (2): the tokenizer's
+#: split pattern never joins a letter with a following sign or digit, nor any character with a following space.
+STARTS = np.array([(chr(c).isascii() and not chr(c).isalpha()) | 2 * (chr(c) in " \n") for c in range(256)], "u1")
+CACHED_CHUNKS, CACHED_LENGTH = 1_000_000, 64
+GROUP_BYTES = 1 << 23
+
+
+def character_ends() -> np.ndarray:
+    """What each pair of UTF-8 bytes ends with, as bits of ``STARTS``; 0 where it may be a sign or white space."""
+    before, last = np.indices((256, 256))
+    wide = last >= 128
+    latin = wide & (before >= 0xC3) & (before <= 0xC8) & (last != 0x97) & (last != 0xB7)  # not the signs × and ÷
+    letter = latin | ((last | 32 >= ord("a")) & (last | 32 <= ord("z")) & ~wide)
+    space = np.where(wide, np.isin(before, [0xC2, 0x80, 0x81, 0x9A]), (last <= 32) | (last == 127))
+    return (letter + 2 * ~space).astype("u1").ravel()
+
+
+ENDS = character_ends()
 
 
 class ChunkTokenizer:
@@ -46,16 +58,49 @@ class ChunkTokenizer:
         return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
 
     def __call__(self, text: str) -> bytes:
-        if MIXED_SPACE.search(text) or any(token in text for token in self.added):
-            return self.encode([text])[0]
-        chunks, known = CHUNK.findall(text), self.known
-        new = list(set(chunks).difference(known))
-        if new:
-            if len(known) > CACHED_CHUNKS:
-                known.clear()
-                new = list(set(chunks))
-            known.update(zip(new, self.encode(new)))
-        return b"".join(map(known.__getitem__, chunks))
+        return next(self.encode_column(pa.array([text])))
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text, null counting as empty; texts are taken in groups to bound the memory."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        group = np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        for start, end in pairwise(edges):
+            yield from self.encode_group(texts.slice(start, end - start))
+
+    def encode_group(self, texts: pa.LargeStringArray) -> Iterator[bytes]:
+        """Cut the texts into chunks where the tokenizer cuts them too, and look up each different chunk once."""
+        chunks, first = self.chunks(texts)
+        coded = chunks.dictionary_encode()
+        different, known = coded.dictionary.to_pylist(), self.known
+        if len(known) > CACHED_CHUNKS:
+            known.clear()
+        new = [chunk for chunk in different if chunk not in known]
+        known.update(zip(new, self.encode(new)))
+        ids = pa.array(map(known.__getitem__, different), pa.large_binary()).take(coded.indices)
+        for chunk in new:
+            if len(chunk) > CACHED_LENGTH:
+                del known[chunk]
+        _, offsets, data = ids.buffers()
+        ends = np.frombuffer(offsets, "int64")[first].tolist() if len(ids) else [0] * len(first)
+        for start, end in pairwise(ends):
+            yield data[start:end].to_pybytes()
+
+    def chunks(self, texts: pa.LargeStringArray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """All chunks of the texts, and the number of each text's first chunk, ending with the number of chunks."""
+        edges = np.frombuffer(texts.buffers()[1], "int64")[texts.offset : texts.offset + len(texts) + 1]
+        data = texts.buffers()[2].slice(edges[0], edges[-1] - edges[0])
+        edges, letters = edges - edges[0], np.frombuffer(data, "u1")
+        starts = np.zeros(len(letters) + 1, bool)
+        pairs = letters[:-2].astype("u2") << 8 | letters[1:-1]
+        starts[2:-1] = ENDS[pairs] & STARTS[letters[2:]]
+        for token in self.added:  # texts with added tokens are tokenized in one piece
+            for i in np.flatnonzero(pc.match_substring(texts, token)):
+                starts[edges[i] : edges[i + 1]] = False
+        starts[edges] = True
+        places = np.flatnonzero(starts)
+        chunks = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), data)
+        return chunks, np.searchsorted(places, edges)
 
 
 def process_tokenizer(path: str) -> ChunkTokenizer:
@@ -85,11 +130,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, most: int = SEQUENCE_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encode, end = process_tokenizer(tokenizer_path), np.asarray([end_id], "<u4").tobytes()
+        encode, end = process_tokenizer(tokenizer_path).encode_column, np.asarray([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for i, text in enumerate(batch.column("text").to_pylist()):
-                ids = encode(text or "") + end
+            for i, ids in enumerate(encode(batch.column("text"))):
+                ids += end
                 for k, (start, length) in enumerate(pieces_of(len(ids) // 4, most)):
                     rows.append((i, k, start, length, zlib.crc32(ids[4 * start : 4 * (start + length)])))
             at, piece, *rest = np.array(rows, "int64").reshape(-1, 5).T

@@ -4,11 +4,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from buzzboard.llm import packing
 from buzzboard.llm.packing import ChunkTokenizer, OpenBins, default_tokenizer, pack_documents, pack_pieces, pieces_of
 from tests.llm.tables import documents, prose
 
@@ -28,6 +30,24 @@ def test_chunks_give_the_ids_of_the_whole_text(text):
     assert np.frombuffer(chunked(text), "<u4").tolist() == whole
 
 
+def test_a_column_gives_the_ids_of_each_whole_text(monkeypatch, tokenizer):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 50)
+    marks = map(chr, [*range(0x2100), *range(0x3000, 0x3100), 0xFEFF, 0x1F600])
+    texts = [*TEXTS, None, "", *(f"th{c}er {c} b{c}, {c}{c}  c{c}\n{c}'s 1{c}2{c} \n{c} {c}. a{c}" for c in marks)]
+    found = ChunkTokenizer(default_tokenizer()).encode_column(pa.array(texts))
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def test_each_different_chunk_is_tokenized_once(monkeypatch):
+    rng = random.Random(4)
+    chunked, batches = ChunkTokenizer(default_tokenizer()), []
+    encode = chunked.encode
+    monkeypatch.setattr(chunked, "encode", lambda texts: batches.append(texts) or encode(texts))
+    assert len(list(chunked.encode_column(pa.array([prose(rng, 50) for _ in range(200)])))) == 200
+    assert len(batches) == 1 and len(batches[0]) == len(set(batches[0]))
+
+
 def test_only_the_first_piece_is_short():
     assert list(pieces_of(5, 2)) == [(0, 1), (1, 2), (3, 2)]
     assert list(pieces_of(4, 2)) == [(0, 2), (2, 2)]
