@@ -7,7 +7,7 @@ import struct
 import sys
 import zlib
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import islice, pairwise
 from types import ModuleType
 
 import numpy as np
@@ -25,9 +25,11 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Bytes that may begin a chunk behind a letter (1) and behind anything but white space (2): the tokenizer's
 #: split pattern never joins a letter with a following sign or digit, nor any character with a following space.
-STARTS = np.array([(chr(c).isascii() and not chr(c).isalpha()) | 2 * (chr(c) in " \n") for c in range(256)], "u1")
-CACHED_CHUNKS, CACHED_LENGTH = 1_000_000, 64
-GROUP_BYTES = 1 << 23
+STARTS = bytes((chr(c).isascii() and not chr(c).isalpha()) | 2 * (chr(c) in " \n") for c in range(256))
+CACHED_CHUNKS, CACHED_LENGTH = 500_000, 64
+#: Texts are cut into chunks so many bytes at a time, and chunks tokenized so many characters at a time: the
+#: tokenizer's own results take hundreds of bytes a chunk.
+GROUP_BYTES, ENCODED_CHARACTERS = 1 << 22, 1 << 16
 
 
 def character_ends() -> np.ndarray:
@@ -43,8 +45,14 @@ def character_ends() -> np.ndarray:
 ENDS = character_ends()
 
 
+def groups(sizes: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Start and end of groups of neighbours that have about ``most`` together, or a single larger one."""
+    group = np.cumsum(sizes) // most
+    return pairwise([0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)])
+
+
 class ChunkTokenizer:
-    """Token ids of whole texts as little-endian 32-bit bytes, remembering frequent chunks."""
+    """Token ids of whole texts as little-endian 32-bit bytes, remembering the latest chunks."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -54,8 +62,11 @@ class ChunkTokenizer:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
+        ids = []
+        for start, end in groups(np.fromiter(map(len, texts), "int64", len(texts)), ENCODED_CHARACTERS):
+            found = self.tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False)
+            ids += [struct.pack(f"<{len(x.ids)}I", *x.ids) for x in found]
+        return ids
 
     def __call__(self, text: str) -> bytes:
         return next(self.encode_column(pa.array([text])))
@@ -63,9 +74,7 @@ class ChunkTokenizer:
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, null counting as empty; texts are taken in groups to bound the memory."""
         texts = texts.cast(pa.large_string()).fill_null("")
-        group = np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
-        for start, end in pairwise(edges):
+        for start, end in groups(pc.binary_length(texts).to_numpy(), GROUP_BYTES):
             yield from self.encode_group(texts.slice(start, end - start))
 
     def encode_group(self, texts: pa.LargeStringArray) -> Iterator[bytes]:
@@ -73,14 +82,14 @@ class ChunkTokenizer:
         chunks, first = self.chunks(texts)
         coded = chunks.dictionary_encode()
         different, known = coded.dictionary.to_pylist(), self.known
-        if len(known) > CACHED_CHUNKS:
-            known.clear()
         new = [chunk for chunk in different if chunk not in known]
         known.update(zip(new, self.encode(new)))
         ids = pa.array(map(known.__getitem__, different), pa.large_binary()).take(coded.indices)
         for chunk in new:
             if len(chunk) > CACHED_LENGTH:
                 del known[chunk]
+        for chunk in list(islice(known, max(0, len(known) - CACHED_CHUNKS))):
+            del known[chunk]
         _, offsets, data = ids.buffers()
         ends = np.frombuffer(offsets, "int64")[first].tolist() if len(ids) else [0] * len(first)
         for start, end in pairwise(ends):
@@ -92,8 +101,9 @@ class ChunkTokenizer:
         data = texts.buffers()[2].slice(edges[0], edges[-1] - edges[0])
         edges, letters = edges - edges[0], np.frombuffer(data, "u1")
         starts = np.zeros(len(letters) + 1, bool)
-        pairs = letters[:-2].astype("u2") << 8 | letters[1:-1]
-        starts[2:-1] = ENDS[pairs] & STARTS[letters[2:]]
+        kinds = np.frombuffer(data.to_pybytes().translate(STARTS), "u1")
+        places = np.flatnonzero(kinds[2:]) + 2
+        starts[places] = ENDS[letters[places - 2].astype("u2") << 8 | letters[places - 1]] & kinds[places]
         for token in self.added:  # texts with added tokens are tokenized in one piece
             for i in np.flatnonzero(pc.match_substring(texts, token)):
                 starts[edges[i] : edges[i + 1]] = False

@@ -2,6 +2,8 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import product
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +50,30 @@ def test_each_different_chunk_is_tokenized_once(monkeypatch):
     assert len(batches) == 1 and len(batches[0]) == len(set(batches[0]))
 
 
+def test_the_latest_chunks_are_remembered_and_no_more(monkeypatch, tokenizer):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 200)
+    monkeypatch.setattr(packing, "CACHED_CHUNKS", 30)
+    rng = random.Random(6)
+    chunked, texts = ChunkTokenizer(default_tokenizer()), [prose(rng, 20) + f" {i} x{i}" for i in range(100)]
+    for text, ids in zip(texts, chunked.encode_column(pa.array(texts)), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert len(chunked.known) <= 30
+    assert len(chunked.known) == 30
+
+
+def test_few_characters_are_tokenized_at_once(tokenizer):
+    chunked, sizes = ChunkTokenizer(default_tokenizer()), []
+
+    def encode(texts, **options):
+        sizes.append(sum(map(len, texts)))
+        return tokenizer.encode_batch_fast(texts, **options)
+
+    chunked.tokenizer = SimpleNamespace(encode_batch_fast=encode)
+    text = "".join(f" {a}{b}{c}{d}" for a, b, c, d in product("abcdefghijklmno", repeat=4))
+    assert np.frombuffer(chunked(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == len(text) and max(sizes) < 70_000
+
+
 def test_only_the_first_piece_is_short():
     assert list(pieces_of(5, 2)) == [(0, 1), (1, 2), (3, 2)]
     assert list(pieces_of(4, 2)) == [(0, 2), (2, 2)]
